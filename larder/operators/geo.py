@@ -9,18 +9,21 @@ retried with cubes twice as large, until a cube spans the whole sphere.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.geo import chord_to_metres, great_circle_m, unit_vector
 from larder.functions.text import upper_trim
-from larder.session import checkpoint_root
+from larder.session import checkpoint_root, materialize
 from larder.operators.ranking import first_per_group, top_n_per_group
 from larder.operators.sizing import broadcast_if_small, row_count_at_most
 
+log = logging.getLogger(__name__)
+
 # Distances closer than this (metres) count as ties, broken by site id.
 TIE_MARGIN_M = 0.001
 # Neighbour offsets of a cube, itself included.
@@ -45,16 +48,20 @@ def dedupe_city_lookup(cities: DataFrame) -> DataFrame:
                         F.upper("state_abbr").alias("state_name"), "lat", "long")
 
 
+def checked_lookup(cities: DataFrame) -> DataFrame:
+    """The deduplicated lookup, marked for broadcast when its size is checked small."""
+    return broadcast_if_small(dedupe_city_lookup(cities))
+
+
 def geocode(df: DataFrame, lookup: DataFrame, city: Column, state: Column,
             how: str = "inner") -> DataFrame:
     """Attach ``lat``/``long`` of every lookup row whose keys equal (city, state).
 
-    ``lookup`` is the output of :func:`dedupe_city_lookup`. It is broadcast
-    when its size is checked small; otherwise the join shuffles.
+    ``lookup`` is the output of :func:`dedupe_city_lookup`, ideally passed
+    through :func:`checked_lookup` once per report so the join broadcasts it.
     """
-    lk = broadcast_if_small(lookup.select(F.col("city_name").alias("_lk_city"),
-                                          F.col("state_name").alias("_lk_state"),
-                                          F.col("lat").alias("lat"), F.col("long").alias("long")))
+    lk = lookup.select(F.col("city_name").alias("_lk_city"), F.col("state_name").alias("_lk_state"),
+                       F.col("lat").alias("lat"), F.col("long").alias("long"))
     cond = (city == F.col("_lk_city")) & (state == F.col("_lk_state"))
     return df.join(lk, cond, how)
 
@@ -69,6 +76,20 @@ def _with_cells(df: DataFrame, size: float, prefix: str) -> DataFrame:
               .withColumn(f"{prefix}cz", _cell(F.col(f"{prefix}z"), size)))
 
 
+def _start_cell_size(sites: DataFrame) -> float | None:
+    """First cube side: twice the spacing the site locations would have if
+    spread evenly over the area they span, so that the 27 searched cubes
+    usually hold the nearest site; None when there are no sites."""
+    row = sites.agg(F.count_distinct("s_lat", "s_long").alias("n"),
+                    *[F.max(c) - F.min(c) for c in ("s_x", "s_y", "s_z")]).first()
+    n = row[0]
+    if not n:
+        return None
+    ex, ey, ez = (max(v or 0.0, 1e-4) for v in row[1:])
+    area = max(ex * ey, ey * ez, ex * ez)
+    return min(4.0, max(1e-5, 2 * math.sqrt(area / n)))
+
+
 def k_nearest_sites(points: DataFrame, sites: DataFrame, k: int = 1, *,
                     slack_ratio: float = 0.0, slack_m: float = 0.0) -> DataFrame:
     """The ``k`` nearest sites of every point.
@@ -93,20 +114,22 @@ def k_nearest_sites(points: DataFrame, sites: DataFrame, k: int = 1, *,
              .select("site_id", F.col("lat").alias("s_lat"), F.col("long").alias("s_long")),
         ["s_lat", "s_long"], [F.col("site_id").asc()], k, "_r").drop("_r")
     sx, sy, sz = unit_vector("s_lat", "s_long")
-    st = st.select("site_id", "s_lat", "s_long", sx.alias("s_x"), sy.alias("s_y"), sz.alias("s_z"))
-    st = st.checkpoint()
-    n_locations = st.select("s_lat", "s_long").distinct().count()
+    st = materialize(st.select("site_id", "s_lat", "s_long", sx.alias("s_x"), sy.alias("s_y"),
+                               sz.alias("s_z")), "nearest-sites")
     schema = "lat double, long double, site_rank int, site_id long, distance_m double"
-    if n_locations == 0:
+    size = _start_cell_size(st)
+    if size is None:
         return spark.createDataFrame([], schema)
 
     px, py, pz = unit_vector("lat", "long")
-    pending = pts.select("lat", "long", px.alias("p_x"), py.alias("p_y"), pz.alias("p_z")).checkpoint()
+    pending = pts.select("lat", "long", px.alias("p_x"), py.alias("p_y"), pz.alias("p_z"))
     offsets = F.array(*[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dz"))
                         for a, b, c in _OFFSETS])
-    size = min(4.0, max(1e-5, math.sqrt(4 * math.pi / n_locations) / 4))
+    point = Window.partitionBy("lat", "long")
     done: list[DataFrame] = []
+    rounds = 0
     while True:
+        rounds += 1
         whole_sphere = size >= 2.0
         reach = chord_to_metres(size)
         cells = _with_cells(st, size, "s_")
@@ -122,20 +145,22 @@ def k_nearest_sites(points: DataFrame, sites: DataFrame, k: int = 1, *,
         best = top_n_per_group(cand, ["lat", "long"],
                                [F.round("distance_m", 3).asc(), F.col("site_id").asc()],
                                k, "site_rank")
-        # The worst kept distance and how many were kept decide finality.
-        worst = best.groupBy("lat", "long").agg(F.max("distance_m").alias("_worst"),
-                                               F.count("*").alias("_kept"))
+        # Every pending point stays in the round's table, with no site when no
+        # cube held one. A point is final when k sites were found and the worst
+        # of them is nearer than any site outside the searched cubes can be.
         limit = max(reach * (1 + slack_ratio), reach + slack_m) - 2 * TIE_MARGIN_M
-        final_pts = worst.where(F.lit(whole_sphere) |
-                                ((F.col("_kept") == k) & (F.col("_worst") < F.lit(limit))))
-        final_pts = final_pts.select("lat", "long").checkpoint()
-        done.append(best.join(final_pts, ["lat", "long"], "left_semi")
-                        .select("lat", "long", F.col("site_rank").cast("int"), "site_id",
-                                "distance_m").checkpoint())
+        final = F.lit(whole_sphere) | ((F.count("site_id").over(point) == k) &
+                                       (F.max("distance_m").over(point) < F.lit(limit)))
+        table = materialize(pending.join(best, ["lat", "long"], "left").withColumn("_final", final),
+                            "nearest-round")
+        done.append(table.where(F.col("_final") & F.col("site_id").isNotNull())
+                         .select("lat", "long", F.col("site_rank").cast("int"), "site_id", "distance_m"))
         if whole_sphere:
             break
-        pending = pending.join(final_pts, ["lat", "long"], "left_anti").checkpoint()
-        if pending.isEmpty():
+        pending = table.where(~F.col("_final")).select("lat", "long", "p_x", "p_y", "p_z").distinct()
+        remaining = pending.count()
+        log.info("nearest sites: round %d with cube %.5f left %d points", rounds, size, remaining)
+        if remaining == 0:
             break
         size *= 2
     out = done[0]

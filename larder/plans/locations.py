@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from larder.functions.geo import METRES_PER_KM, METRES_PER_MILE, great_circle_m, whole_units
 from larder.functions.text import full_name, lower_trim, upper_trim
-from larder.operators.geo import (anchor_points, attach_anchor, dedupe_city_lookup, geocode,
-                                  nearest_site_per_key, region_predicate)
+from larder.operators.geo import (anchor_points, attach_anchor, checked_lookup, dedupe_city_lookup,
+                                  geocode, nearest_site_per_key, region_predicate)
 from larder.operators.sizing import broadcast_if_small
 from larder.sources import read_table
 
@@ -55,7 +55,7 @@ def nearest_suppliers(cities: DataFrame, customer_data: DataFrame, addresses: Da
                       suppliers: DataFrame, k: int = 1, **slack) -> DataFrame:
     """``customer_id, supplier_rank, supplier_id, distance_in_km`` for the k
     nearest suppliers of every located customer."""
-    lookup = dedupe_city_lookup(cities)
+    lookup = checked_lookup(cities)
     locs = customer_locations(customer_data, addresses, lookup)
     ranked = nearest_site_per_key(locs, supplier_sites(suppliers, lookup), "customer_id", k, **slack)
     return ranked.select("customer_id", F.col("site_rank").alias("supplier_rank"),
@@ -124,7 +124,7 @@ def distance_to_hubs_report(addresses: DataFrame, cities: DataFrame) -> DataFram
 def customers_within_radius_report(addresses: DataFrame, cities: DataFrame,
                                    radius_miles: float = SAME_DAY_RADIUS_MILES) -> DataFrame:
     located = address_locations(addresses.select("customer_id", "customer_city", "customer_state"),
-                                dedupe_city_lookup(cities))
+                                checked_lookup(cities))
     hub_city, hub_state = HUBS["chicago"]
     rows = attach_anchor(located, anchor_points(cities, hub_city, hub_state), "hub")
     miles = great_circle_m("lat", "long", "hub_lat", "hub_long") / METRES_PER_MILE
@@ -173,8 +173,7 @@ def customer_profile_report(customer_data, addresses, survey, cities, suppliers)
 
 
 def geocode_customers_report(addresses: DataFrame, cities: DataFrame) -> DataFrame:
-    lookup = dedupe_city_lookup(cities)
-    lk = broadcast_if_small(lookup)
+    lk = checked_lookup(cities)
     a = addresses.select("address_id", "customer_id", "customer_city", "customer_state")
     j = a.join(lk, (upper_trim("customer_city") == lk["city_name"]) &
                (upper_trim("customer_state") == lk["state_name"]))
@@ -183,7 +182,7 @@ def geocode_customers_report(addresses: DataFrame, cities: DataFrame) -> DataFra
 
 def geocode_suppliers_report(suppliers: DataFrame, cities: DataFrame) -> DataFrame:
     g = geocode(suppliers.select("supplier_id", "supplier_name", "supplier_city", "supplier_state"),
-                dedupe_city_lookup(cities), F.upper("supplier_city"), F.upper("supplier_state"), "left")
+                checked_lookup(cities), F.upper("supplier_city"), F.upper("supplier_state"), "left")
     return g.select("supplier_id", "supplier_name",
                     upper_trim("supplier_city").alias("supplier_city"),
                     F.upper("supplier_state").alias("supplier_state"), "lat", "long")
@@ -276,7 +275,7 @@ def nearest_three_suppliers(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_supplier_by_address(spark: SparkSession, base_dir: str) -> DataFrame:
     """The nearest supplier of every located customer address."""
     cities, addresses, suppliers = _t(spark, base_dir, "us_cities", "customer_address", "supplier_info")
-    lookup = dedupe_city_lookup(cities)
+    lookup = checked_lookup(cities)
     locs = address_locations(addresses.select("address_id", "customer_city", "customer_state"), lookup)
     best = nearest_site_per_key(locs.select("address_id", "lat", "long"),
                                 supplier_sites(suppliers, lookup), "address_id", 1)

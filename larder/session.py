@@ -25,6 +25,7 @@ def build_session(app: str = "larder", master: str | None = None,
         builder = builder.master(master)
     conf = {
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -67,3 +68,14 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` as Parquet under the checkpoint root and read it back.
+
+    Cuts the lineage like ``checkpoint()`` but computes the plan once; the
+    table lives in the shared folder, so it survives the loss of executors.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
