@@ -260,20 +260,27 @@ def quarantine_frame(activity: DataFrame) -> DataFrame:
                    .select("event_id", "session_id", "event_timestamp", "event_details", "received_at", "reason")
 
 
-def clean_events_frame(activity: DataFrame) -> DataFrame:
-    """The clean event table: well-formed rows only, one row per distinct event,
-    with the earliest ``received_at`` among its copies."""
+def events_with_arrival(activity: DataFrame) -> DataFrame:
+    """Every distinct event, malformed rows included (their type and recipe are
+    NULL), with ``event_day`` and the earliest ``received_at`` among its
+    well-formed copies (NULL when every copy is malformed)."""
     parsed = activity.withColumn("_d", parse_details("event_details"))
-    ok = parsed.where(is_json_object("event_details", "_d"))
-    typed = ok.select("event_id", "session_id", "event_timestamp",
-                      json_text("_d", "event").alias("event_type"),
-                      json_text("_d", "recipe_id").alias("recipe_id"), "received_at")
+    typed = parsed.select("event_id", "session_id", "event_timestamp",
+                          json_text("_d", "event").alias("event_type"),
+                          json_text("_d", "recipe_id").alias("recipe_id"),
+                          F.when(is_json_object("event_details", "_d"), F.col("received_at")).alias("_ok"))
     per = typed.groupBy("event_id", "session_id", "event_timestamp", "event_type", "recipe_id") \
-               .agg(F.min("received_at").alias("first_received_at"))
+               .agg(F.min("_ok").alias("first_received_at"))
     return per.select("event_id", "session_id", "event_timestamp", _day(), "event_type", "recipe_id",
                       "first_received_at")
 
 
+def clean_events_frame(activity: DataFrame) -> DataFrame:
+    """The clean event table: well-formed rows only, one row per distinct event,
+    with the earliest ``received_at`` among its copies."""
+    return events_with_arrival(activity).where(F.col("first_received_at").isNotNull())
+
+
 def duplicate_event_audit_frame(activity: DataFrame) -> DataFrame:
     rows = activity.groupBy("event_id", "session_id", "event_timestamp", "event_details", "received_at") \
                    .agg(F.count("*").alias("copies"))
