@@ -14,11 +14,13 @@ from larder.functions.geo import METRES_PER_KM, METRES_PER_MILE, great_circle_m,
 from larder.functions.text import full_name, lower_trim, upper_trim
 from larder.operators.geo import (anchor_points, attach_anchor, checked_lookup, dedupe_city_lookup,
                                   geocode, nearest_site_per_key, region_predicate)
+from larder.operators.clustering import place_hubs
 from larder.operators.sizing import broadcast_if_small
 from larder.sources import read_table
 
 HUBS = {"chicago": ("CHICAGO", "IL"), "gary": ("GARY", "IN")}
 SAME_DAY_RADIUS_MILES = 50.0
+HUB_COUNT = 10
 # Distance bands in km, lower bound inclusive.
 DISTANCE_BANDS_KM = [("0-10", 0, 10), ("10-50", 10, 50), ("50-100", 50, 100),
                      ("100-500", 100, 500), ("500+", 500, None)]
@@ -355,3 +357,17 @@ def city_lookup_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def state_customer_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per state: addresses, distinct customers and geocodable addresses."""
     return state_customer_summary_report(*_t(spark, base_dir, "customer_address", "us_cities"))
+
+
+def hub_points(addresses: DataFrame, cities: DataFrame) -> DataFrame:
+    """One point per located address: its lowest (lat, long) lookup match."""
+    located = address_locations(addresses.select("address_id", "customer_city", "customer_state"),
+                                checked_lookup(cities))
+    located = located.where(F.col("lat").isNotNull() & F.col("long").isNotNull())
+    first = located.groupBy("address_id").agg(F.min(F.struct("lat", "long")).alias("_p"))
+    return first.select(F.col("_p.lat").alias("lat"), F.col("_p.long").alias("long"))
+
+
+def hub_placement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten distribution hubs, each the centre of the located addresses nearest to it."""
+    return place_hubs(hub_points(*_t(spark, base_dir, "customer_address", "us_cities")), HUB_COUNT)
