@@ -254,3 +254,88 @@ def region_predicate(state: Column, city: Column,
             hit = (state == F.lit(rule_state)) & hit
         pred = pred | hit
     return F.coalesce(pred, F.lit(False))
+
+
+# The first round of the separation search spans each key's points with about
+# this many cubes per axis; each later round quarters the cube edge.
+_SPREAD_GRID = 8
+# Chords closer than this count as equal in the separation search (about 6 µm
+# on the Earth's surface).
+_CHORD_EPS = 1e-12
+# Cube levels stop here; a cube of edge 2**-60 is far below _CHORD_EPS.
+_MAX_LEVEL = 60
+
+
+def greatest_separation(points: DataFrame, keys: Sequence[str],
+                        lat: str = "lat", lon: str = "long") -> DataFrame:
+    """``keys..., n_points, max_distance_m`` for every key with two or more
+    distinct non-NULL points: the greatest great-circle distance between two
+    of its points.
+
+    Points of one key are never paired with each other. Each key's points
+    become 3-D unit vectors in cubes sized so the key spans about eight cubes
+    per axis, whatever its row count. For every pair of occupied cubes of a
+    key, the bounding boxes of their points give an upper bound on any
+    distance between them, and one actual point from each gives a lower bound
+    on the answer. Cube pairs whose upper bound cannot beat the best actual
+    distance are dropped; the points of the surviving cubes go round again in
+    cubes a quarter the size, until no cube pair is left. The answer is then
+    an actual pair at the greatest distance.
+    """
+    kc = list(keys)
+    x, y, z = unit_vector(lat, lon)
+    pts = (points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
+                 .select(*kc, lat, lon).distinct()
+                 .select(*kc, F.col(lat).alias("_lat"), F.col(lon).alias("_lon"),
+                         x.alias("_x"), y.alias("_y"), z.alias("_z")))
+    extent = F.greatest(*[F.max(c) - F.min(c) for c in ("_x", "_y", "_z")])
+    spans = pts.groupBy(*kc).agg(F.count("*").alias("n_points"), extent.alias("_extent")) \
+               .where(F.col("n_points") >= 2)
+    spans = materialize(spans, "separation-keys")
+    level = F.least(F.lit(_MAX_LEVEL), F.greatest(F.lit(0), F.ceil(
+        F.log2(F.lit(float(_SPREAD_GRID)) / F.greatest("_extent", F.lit(1e-18)))))).cast("int")
+    active = materialize(pts.join(broadcast_if_small(spans.select(*kc, level.alias("_lvl"))), kc),
+                         "separation-points")
+
+    best = None
+    for _ in range(_MAX_LEVEL):
+        scale = F.pow(F.lit(2.0), F.col("_lvl"))
+        cubes = (active.select(*kc, "_lvl", "_x", "_y", "_z", "_lat", "_lon",
+                               *[F.floor(F.col(c) * scale).alias(c + "c") for c in ("_x", "_y", "_z")])
+                       .groupBy(*kc, "_lvl", "_xc", "_yc", "_zc")
+                       .agg(*[f(c).alias(f"{c}_{n}") for c in ("_x", "_y", "_z")
+                              for f, n in ((F.min, "lo"), (F.max, "hi"))],
+                            F.min(F.struct("_x", "_y", "_z", "_lat", "_lon")).alias("_rep")))
+        cell = F.struct("_xc", "_yc", "_zc")
+        a = cubes.select(*kc, *[F.col(c).alias("a" + c) for c in cubes.columns if c not in kc],
+                         cell.alias("_a_cell"))
+        b = cubes.select(*kc, *[F.col(c).alias("b" + c) for c in cubes.columns if c not in kc],
+                         cell.alias("_b_cell"))
+        reach = [F.greatest(F.col(f"a{c}_hi") - F.col(f"b{c}_lo"), F.col(f"b{c}_hi") - F.col(f"a{c}_lo"))
+                 for c in ("_x", "_y", "_z")]
+        apart = [F.col(f"a_rep.{c}") - F.col(f"b_rep.{c}") for c in ("_x", "_y", "_z")]
+        pairs = materialize(
+            a.join(b, kc).where(F.col("_a_cell") <= F.col("_b_cell"))
+             .select(*kc, "_a_cell", "_b_cell",
+                     F.sqrt(sum(F.pow(r, 2) for r in reach)).alias("_upper"),
+                     F.struct(F.sqrt(sum(F.pow(d, 2) for d in apart)).alias("chord"),
+                              great_circle_m("a_rep._lat", "a_rep._lon", "b_rep._lat", "b_rep._lon")
+                              .alias("metres")).alias("_low")),
+            "separation-pairs")
+        found = pairs.groupBy(*kc).agg(F.max("_low").alias("_best"))
+        if best is not None:
+            found = found.unionByName(best).groupBy(*kc).agg(F.max("_best").alias("_best"))
+        best = materialize(found, "separation-best")
+        open_pairs = (pairs.join(best, kc)
+                           .where(F.col("_upper") > F.col("_best.chord") + F.lit(_CHORD_EPS)))
+        open_cells = (open_pairs.select(*kc, F.col("_a_cell").alias("_cell"))
+                      .unionByName(open_pairs.select(*kc, F.col("_b_cell").alias("_cell"))).distinct())
+        open_cells = materialize(open_cells, "separation-open")
+        if open_cells.isEmpty():
+            break
+        in_open = (active.withColumn("_cell", F.struct(*[F.floor(F.col(c) * F.pow(F.lit(2.0), F.col("_lvl")))
+                                                         .alias(c + "c") for c in ("_x", "_y", "_z")]))
+                         .join(open_cells, [*kc, "_cell"], "left_semi").drop("_cell"))
+        active = materialize(in_open.withColumn("_lvl", F.least(F.col("_lvl") + 2, F.lit(_MAX_LEVEL))),
+                             "separation-points")
+    return spans.join(best, kc).select(*kc, "n_points", F.col("_best.metres").alias("max_distance_m"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from larder.functions.geo import METRES_PER_KM, METRES_PER_MILE, great_circle_m, whole_units
 from larder.functions.text import full_name, lower_trim, upper_trim
 from larder.operators.geo import (anchor_points, attach_anchor, checked_lookup, dedupe_city_lookup,
-                                  geocode, nearest_site_per_key, region_predicate)
+                                  geocode, greatest_separation, nearest_site_per_key, region_predicate)
 from larder.operators.clustering import place_hubs
 from larder.operators.sizing import broadcast_if_small
 from larder.sources import read_table
@@ -211,8 +211,9 @@ def unmatched_customer_addresses_report(addresses: DataFrame, cities: DataFrame)
 def city_lookup_conflicts_report(cities: DataFrame) -> DataFrame:
     """Normalised city keys listed with two or more distinct points.
 
-    The greatest offset pairs only the distinct points of one key, which a
-    gazetteer keeps to a handful.
+    The greatest offset comes from ``greatest_separation``, which never pairs
+    the points of one key, so a key listed many times costs no more than a
+    few rounds over its points.
     """
     keyed = cities.select(upper_trim("city_name").alias("city_name"),
                           upper_trim("state_abbr").alias("state_name"),
@@ -221,18 +222,10 @@ def city_lookup_conflicts_report(cities: DataFrame) -> DataFrame:
     stats = keyed.groupBy("city_name", "state_name").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("raw_city", "raw_state").alias("n_spellings"))
-    points = (keyed.where(F.col("lat").isNotNull() & F.col("long").isNotNull())
-                   .select("city_name", "state_name", "lat", "long").distinct())
-    n_points = points.groupBy("city_name", "state_name").agg(F.count("*").alias("n_points"))
-    multi = n_points.where(F.col("n_points") >= 2)
-    p = points.join(multi.select("city_name", "state_name"), ["city_name", "state_name"], "left_semi")
-    q = p.select("city_name", "state_name", F.col("lat").alias("lat2"), F.col("long").alias("long2"))
-    offsets = (p.join(q, ["city_name", "state_name"])
-                .groupBy("city_name", "state_name")
-                .agg((F.max(great_circle_m("lat", "long", "lat2", "long2")) / METRES_PER_KM)
-                     .alias("max_offset_km")))
-    return (multi.join(stats, ["city_name", "state_name"]).join(offsets, ["city_name", "state_name"])
-                 .select("city_name", "state_name", "n_rows", "n_points", "n_spellings", "max_offset_km"))
+    spread = greatest_separation(keyed, ["city_name", "state_name"])
+    return (spread.join(stats, ["city_name", "state_name"])
+                  .select("city_name", "state_name", "n_rows", "n_points", "n_spellings",
+                          (F.col("max_distance_m") / METRES_PER_KM).alias("max_offset_km")))
 
 
 def state_customer_summary_report(addresses: DataFrame, cities: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from larder.operators.geo import attach_anchor, k_nearest_sites, nearest_site_per_key, region_predicate
+from larder.operators.geo import (attach_anchor, greatest_separation, k_nearest_sites, nearest_site_per_key,
+                                  region_predicate)
 
 R = 6_371_000.0
 
@@ -86,3 +87,30 @@ def test_anchor_rows_multiply_or_empty(spark):
 def test_region_rules(spark, state, city, keep):
     df = spark.createDataFrame([(state, city)], "s string, c string")
     assert df.where(region_predicate(F.col("s"), F.col("c"))).count() == (1 if keep else 0)
+
+
+def test_greatest_separation_matches_brute_force(spark):
+    rnd = random.Random(7)
+    rows = []
+    # One key holds most points: a tight cluster plus two strays.
+    rows += [("hot", 41.0 + rnd.random() * 0.01, -88.0 + rnd.random() * 0.01) for _ in range(600)]
+    rows += [("hot", 41.2, -87.1), ("hot", 40.7, -88.9)]
+    # Points spread over the globe, across the date line and near a pole.
+    rows += [("wide", rnd.uniform(-89, 89), rnd.uniform(-180, 180)) for _ in range(60)]
+    rows += [("dateline", 10.0, 179.9), ("dateline", 10.0, -179.9), ("dateline", 10.0, 180.0)]
+    rows += [("pole", 89.999, 0.0), ("pole", 89.999, 180.0), ("pole", 90.0, 45.0)]
+    # Repeats, NULL coordinates and a key with only one distinct point.
+    rows += [("pair", 1.0, 2.0), ("pair", 1.0, 2.0), ("pair", 1.5, 2.5), ("pair", None, 3.0)]
+    rows += [("single", 5.0, 5.0), ("single", 5.0, 5.0), ("single", None, None)]
+    df = spark.createDataFrame(rows, "k string, lat double, long double")
+    got = {r["k"]: (r["n_points"], r["max_distance_m"]) for r in greatest_separation(df, ["k"]).collect()}
+
+    by_key = {}
+    for k, la, lo in rows:
+        if la is not None and lo is not None:
+            by_key.setdefault(k, set()).add((la, lo))
+    want = {k: (len(v), max(hav(a, b) for a in v for b in v)) for k, v in by_key.items() if len(v) >= 2}
+    assert set(got) == set(want)
+    for k, (n, d) in want.items():
+        assert got[k][0] == n
+        assert got[k][1] == pytest.approx(d, rel=1e-9, abs=1e-3), k
