@@ -6,10 +6,13 @@ own rows, and the pair across each chunk boundary is stitched from a small
 table of chunk ends.
 
 ``set_pairs_with_support`` counts, for every pair of items, the groups that
-hold both, keeping pairs held by at least ``min_support`` groups. The few
-largest groups never expand into pairs: a pair can only reach the support if
-some other group holds it too, so candidate pairs come from the other groups
-and the large groups only add their membership counts through equi-joins.
+hold both, keeping pairs held by at least ``min_support`` groups. Items held
+by fewer groups are dropped first. The few largest groups never expand into
+pairs: a pair can only reach the support if some other group holds it too, so
+candidate pairs come from the other groups and the large groups only add
+their membership counts through equi-joins. The other groups are cut into
+hash blocks of items and paired block against block, so a long group's pairs
+are spread over many tasks instead of one.
 """
 
 from __future__ import annotations
@@ -20,6 +23,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.operators.sizing import broadcast_if_small
+from larder.session import materialize
+
+# Items per block when a group's items are paired block against block.
+PAIR_BLOCK_ITEMS = 512
 
 
 def consecutive_pairs(df: DataFrame, group: str, order: Sequence[str], value: str) -> DataFrame:
@@ -45,21 +52,27 @@ def consecutive_pairs(df: DataFrame, group: str, order: Sequence[str], value: st
     return within.unionByName(boundary)
 
 
-def set_pairs_with_support(df: DataFrame, group: str, item: str, min_support: int) -> DataFrame:
+def set_pairs_with_support(df: DataFrame, group: str, item: str, min_support: int,
+                           block_items: int = PAIR_BLOCK_ITEMS) -> DataFrame:
     """``item_a, item_b, n_sessions`` for unordered pairs (a < b) of items held
-    together by at least ``min_support`` groups."""
-    members = df.select(group, item).where(F.col(item).isNotNull()).distinct()
+    together by at least ``min_support`` groups; rows with a NULL group or item
+    are ignored."""
+    # Every branch below reads the distinct memberships, so they are written
+    # once instead of being recomputed from the input by each branch.
+    members = materialize(
+        df.select(group, item).where(F.col(group).isNotNull() & F.col(item).isNotNull()).distinct(),
+        "pair-members")
+    # An item held by fewer than min_support groups is in no qualifying pair.
+    frequent = (members.groupBy(item).agg(F.count("*").alias("_support"))
+                .where(F.col("_support") >= min_support).select(item))
+    members = members.join(broadcast_if_small(frequent), item, "left_semi")
+
     sizes = members.groupBy(group).agg(F.count("*").alias("_n"))
     n_heavy = max(min_support - 1, 0)
     heavy = broadcast_if_small(
         sizes.orderBy(F.col("_n").desc(), F.col(group).asc()).limit(n_heavy).select(group))
     light = members.join(heavy, group, "left_anti")
-
-    sets = light.groupBy(group).agg(F.collect_set(item).alias("_items"))
-    a = sets.select(group, "_items", F.explode("_items").alias("item_a"))
-    pairs = a.select(group, "item_a",
-                     F.explode(F.filter("_items", lambda x: x > F.col("item_a"))).alias("item_b"))
-    light_counts = pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("_light"))
+    light_counts = _block_pair_counts(light, sizes, group, item, block_items)
 
     heavy_members = members.join(heavy, group, "left_semi")
     ha = heavy_members.select(F.col(group).alias("_g"), F.col(item).alias("item_a"))
@@ -69,3 +82,32 @@ def set_pairs_with_support(df: DataFrame, group: str, item: str, min_support: in
     total = light_counts.join(heavy_counts, ["item_a", "item_b"], "left") \
         .select("item_a", "item_b", (F.col("_light") + F.coalesce("_heavy", F.lit(0))).alias("n_sessions"))
     return total.where(F.col("n_sessions") >= min_support)
+
+
+def _block_pair_counts(members: DataFrame, sizes: DataFrame, group: str, item: str,
+                       block_items: int) -> DataFrame:
+    """``item_a, item_b, _light``: groups holding each pair, over distinct
+    ``(group, item)`` members.
+
+    Each group's items are hashed into blocks of about ``block_items``; a group
+    of one block pairs its items in place, and a larger group joins its blocks
+    pairwise on ``(group, block)`` so its pairs are formed in many tasks.
+    """
+    n_blocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_items))).cast("int")
+    tagged = members.join(sizes, group).select(
+        group, item, n_blocks.alias("_nb"), F.pmod(F.xxhash64(item), n_blocks).cast("int").alias("_blk"))
+    blocks = tagged.groupBy(group, "_blk", "_nb").agg(F.collect_list(item).alias("_items"))
+
+    single = blocks.where(F.col("_nb") == 1).select(
+        F.col("_items").alias("_ia"), F.col("_items").alias("_ib"), F.lit(True).alias("_same"))
+    many = blocks.where(F.col("_nb") > 1)
+    left = many.select(group, F.col("_blk").alias("_ba"), F.col("_items").alias("_ia"),
+                       F.explode(F.sequence(F.col("_blk"), F.col("_nb") - 1)).alias("_bb"))
+    right = many.select(group, F.col("_blk").alias("_bb"), F.col("_items").alias("_ib"))
+    crossed = left.join(right, [group, "_bb"]).select("_ia", "_ib", (F.col("_ba") == F.col("_bb")).alias("_same"))
+
+    a = single.unionByName(crossed).select("_ib", "_same", F.explode("_ia").alias("_a"))
+    # Items of different blocks always differ; within a block keep each pair once.
+    b = a.select("_a", F.explode(F.filter("_ib", lambda x: ~F.col("_same") | (x > F.col("_a")))).alias("_b"))
+    pairs = b.select(F.least("_a", "_b").alias("item_a"), F.greatest("_a", "_b").alias("item_b"))
+    return pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("_light"))

@@ -6,6 +6,8 @@ import itertools
 import random
 from collections import Counter
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from larder.operators.clickstream import daily_favorite, distinct_events, session_stats
@@ -108,6 +110,31 @@ def test_set_pairs_match_brute_force_with_heavy_groups(spark):
     assert got == want
 
 
+@pytest.mark.parametrize("block_items", [1, 3, 512])
+def test_set_pairs_split_long_groups_into_blocks(spark, block_items):
+    rnd = random.Random(21)
+    rows = []
+    for g in range(80):
+        for _ in range(rnd.randint(1, 12)):
+            rows.append((f"s{g}", f"r{rnd.randint(0, 30)}"))
+    for h in range(7):  # more long groups than the ones kept out of pairing
+        rows.extend((f"long{h}", f"r{rnd.randint(0, 30)}") for _ in range(25))
+    rows += rows[:20] + [("s1", None), (None, "r1"), ("s2", "")]  # repeats, NULLs and an empty item
+    want = Counter()
+    by_group = {}
+    for g, i in rows:
+        if g is not None and i is not None:
+            by_group.setdefault(g, set()).add(i)
+    for items in by_group.values():
+        for a, b in itertools.combinations(sorted(items), 2):
+            want[(a, b)] += 1
+    want = {k: v for k, v in want.items() if v >= 5}
+    df = spark.createDataFrame(rows, "g string, i string").repartition(5)
+    got = {(r.item_a, r.item_b): r.n_sessions
+           for r in set_pairs_with_support(df, "g", "i", 5, block_items=block_items).collect()}
+    assert got == want
+
+
 def test_results_do_not_depend_on_input_partitioning(spark):
     rnd = random.Random(3)
     rows = [(i, f"s{rnd.randint(0, 30)}", ts(rnd.randint(0, 23), rnd.randint(0, 59), day=rnd.randint(1, 3)),
