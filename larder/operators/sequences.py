@@ -74,13 +74,13 @@ def set_pairs_with_support(df: DataFrame, group: str, item: str, min_support: in
     light = members.join(heavy, group, "left_anti")
     light_counts = _block_pair_counts(light, sizes, group, item, block_items)
 
-    heavy_members = members.join(heavy, group, "left_semi")
-    ha = heavy_members.select(F.col(group).alias("_g"), F.col(item).alias("item_a"))
-    hb = heavy_members.select(F.col(group).alias("_g"), F.col(item).alias("item_b"))
-    heavy_counts = (light_counts.select("item_a", "item_b").join(ha, "item_a").join(hb, ["_g", "item_b"])
-                    .groupBy("item_a", "item_b").agg(F.count("*").alias("_heavy")))
-    total = light_counts.join(heavy_counts, ["item_a", "item_b"], "left") \
-        .select("item_a", "item_b", (F.col("_light") + F.coalesce("_heavy", F.lit(0))).alias("n_sessions"))
+    # Each item's list of large groups holding it has at most n_heavy entries.
+    held_by = members.join(heavy, group, "left_semi").groupBy(item).agg(F.collect_set(group).alias("_h"))
+    ha = broadcast_if_small(held_by.select(F.col(item).alias("item_a"), F.col("_h").alias("_ha")))
+    hb = broadcast_if_small(held_by.select(F.col(item).alias("item_b"), F.col("_h").alias("_hb")))
+    both = F.size(F.array_intersect(F.coalesce("_ha", F.array()), F.coalesce("_hb", F.array())))
+    total = (light_counts.join(ha, "item_a", "left").join(hb, "item_b", "left")
+             .select("item_a", "item_b", (F.col("_light") + both).alias("n_sessions")))
     return total.where(F.col("n_sessions") >= min_support)
 
 
