@@ -74,7 +74,11 @@ def daily_views(activity: DataFrame) -> DataFrame:
     """``recipe_id, event_day, n_views`` with zero days filled in between each
     recipe's first and the clickstream's last day."""
     views = distinct_events(activity).where((F.col("event_type") == VIEW_RECIPE) & F.col("recipe_id").isNotNull())
-    per = views.groupBy("recipe_id", F.to_date("event_timestamp").alias("event_day")).agg(F.count("*").alias("n"))
+    # One row per (recipe, day): written once, since the forecast reads it in
+    # several branches that would otherwise each rescan the clickstream.
+    per = materialize(
+        views.groupBy("recipe_id", F.to_date("event_timestamp").alias("event_day")).agg(F.count("*").alias("n")),
+        "daily-views")
     last = per.select(F.max("event_day")).scalar()
     span = per.groupBy("recipe_id").agg(F.min("event_day").alias("first"))
     grid = span.select("recipe_id", F.explode(F.sequence("first", last)).alias("event_day"))
