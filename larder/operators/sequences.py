@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.operators.sizing import broadcast_if_small
+from larder.operators.sizing import BROADCAST_MAX_ROWS, broadcast_if_small, row_count_at_most
 from larder.session import materialize
 
 # Items per block when a group's items are paired block against block.
@@ -69,15 +69,16 @@ def set_pairs_with_support(df: DataFrame, group: str, item: str, min_support: in
 
     sizes = members.groupBy(group).agg(F.count("*").alias("_n"))
     n_heavy = max(min_support - 1, 0)
-    heavy = broadcast_if_small(
-        sizes.orderBy(F.col("_n").desc(), F.col(group).asc()).limit(n_heavy).select(group))
+    # At most n_heavy rows, so it is broadcast without a size check.
+    heavy = F.broadcast(sizes.orderBy(F.col("_n").desc(), F.col(group).asc()).limit(n_heavy).select(group))
     light = members.join(heavy, group, "left_anti")
     light_counts = _block_pair_counts(light, sizes, group, item, block_items)
 
     # Each item's list of large groups holding it has at most n_heavy entries.
     held_by = members.join(heavy, group, "left_semi").groupBy(item).agg(F.collect_set(group).alias("_h"))
-    ha = broadcast_if_small(held_by.select(F.col(item).alias("item_a"), F.col("_h").alias("_ha")))
-    hb = broadcast_if_small(held_by.select(F.col(item).alias("item_b"), F.col("_h").alias("_hb")))
+    mark = F.broadcast if row_count_at_most(held_by, BROADCAST_MAX_ROWS) else (lambda d: d)
+    ha = mark(held_by.select(F.col(item).alias("item_a"), F.col("_h").alias("_ha")))
+    hb = mark(held_by.select(F.col(item).alias("item_b"), F.col("_h").alias("_hb")))
     both = F.size(F.array_intersect(F.coalesce("_ha", F.array()), F.coalesce("_hb", F.array())))
     total = (light_counts.join(ha, "item_a", "left").join(hb, "item_b", "left")
              .select("item_a", "item_b", (F.col("_light") + both).alias("n_sessions")))
