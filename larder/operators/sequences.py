@@ -57,11 +57,24 @@ def set_pairs_with_support(df: DataFrame, group: str, item: str, min_support: in
     """``item_a, item_b, n_sessions`` for unordered pairs (a < b) of items held
     together by at least ``min_support`` groups; rows with a NULL group or item
     are ignored."""
-    # Every branch below reads the distinct memberships, so they are written
-    # once instead of being recomputed from the input by each branch.
-    members = materialize(
+    return pairs_from_members(distinct_members(df, group, item), group, item, min_support, block_items)
+
+
+def distinct_members(df: DataFrame, group: str, item: str) -> DataFrame:
+    """The distinct non-NULL ``(group, item)`` rows, written once.
+
+    Every branch of the pair count reads them, so they are written instead of
+    being recomputed from the input by each branch.
+    """
+    return materialize(
         df.select(group, item).where(F.col(group).isNotNull() & F.col(item).isNotNull()).distinct(),
         "pair-members")
+
+
+def pairs_from_members(members: DataFrame, group: str, item: str, min_support: int,
+                       block_items: int = PAIR_BLOCK_ITEMS) -> DataFrame:
+    """:func:`set_pairs_with_support` over memberships that are already
+    distinct and free of NULLs (see :func:`distinct_members`)."""
     # An item held by fewer than min_support groups is in no qualifying pair.
     frequent = (members.groupBy(item).agg(F.count("*").alias("_support"))
                 .where(F.col("_support") >= min_support).select(item))

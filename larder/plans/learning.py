@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from larder.functions.clickstream import VIEW_RECIPE
 from larder.operators.clickstream import distinct_events
+from larder.operators.ranking import top_n_per_group
+from larder.operators.sequences import distinct_members, pairs_from_members
 from larder.operators.sizing import broadcast_if_small
 from larder.session import materialize
 from larder.sources import read_table
@@ -23,6 +25,8 @@ SEASON_DAYS = 56
 # Pseudo-observations pulling each weekday factor toward 1.
 WEEKDAY_SHRINK = 4.0
 POPULAR_SHARE = 0.01
+# Sessions two recipes must share before one is listed as similar to the other.
+MIN_SHARED_SESSIONS = 5
 
 
 def dense_ids(keys: DataFrame, key: str, name: str) -> DataFrame:
@@ -70,6 +74,42 @@ def recommend_for_sessions(feedback: DataFrame, n: int = RECOMMENDATIONS) -> Dat
                         F.col("r.rating").cast("double").alias("score")))
 
 
+def similar_recipes(activity: DataFrame, recipe: DataFrame, n: int = RECOMMENDATIONS,
+                    min_shared: int = MIN_SHARED_SESSIONS) -> DataFrame:
+    """``recipe_id, rank, similar_recipe_id, similar_recipe_name,
+    n_shared_sessions, cosine``: for each catalogue recipe, the ``n`` catalogue
+    recipes most often viewed in the same sessions.
+
+    Similarity is the cosine of the two recipes' session sets,
+    ``shared / sqrt(sessions(a) * sessions(b))``, over pairs shared by at
+    least ``min_shared`` sessions; ties go to more shared sessions, then the
+    smaller recipe id. Only qualifying pairs are formed, by the same blocked
+    pair count as the co-occurrence report, never every pair of recipes.
+    """
+    views = distinct_events(activity).where(
+        (F.col("event_type") == VIEW_RECIPE) & F.col("recipe_id").isNotNull() & F.col("session_id").isNotNull())
+    catalogue = broadcast_if_small(recipe.select("recipe_id"))
+    members = distinct_members(views.join(catalogue, "recipe_id", "left_semi"), "session_id", "recipe_id")
+    pairs = pairs_from_members(members, "session_id", "recipe_id", min_shared)
+    both = pairs.select(F.col("item_a").alias("recipe_id"), F.col("item_b").alias("similar_recipe_id"),
+                        "n_sessions").unionByName(
+           pairs.select(F.col("item_b").alias("recipe_id"), F.col("item_a").alias("similar_recipe_id"),
+                        "n_sessions"))
+    support = broadcast_if_small(members.groupBy("recipe_id").agg(F.count("*").alias("n_a")))
+    other = support.select(F.col("recipe_id").alias("similar_recipe_id"), F.col("n_a").alias("n_b"))
+    scored = both.join(support, "recipe_id").join(other, "similar_recipe_id").select(
+        "recipe_id", "similar_recipe_id", F.col("n_sessions").alias("n_shared_sessions"),
+        (F.col("n_sessions") / F.sqrt(F.col("n_a").cast("double") * F.col("n_b"))).alias("cosine"))
+    top = top_n_per_group(scored, ["recipe_id"],
+                          [F.col("cosine").desc(), F.col("n_shared_sessions").desc(),
+                           F.col("similar_recipe_id").asc()], n, "rank")
+    names = broadcast_if_small(recipe.select(F.col("recipe_id").alias("similar_recipe_id"),
+                                             F.col("recipe_name").alias("similar_recipe_name")))
+    return top.join(names, "similar_recipe_id", "left").select(
+        "recipe_id", F.col("rank").cast("int"), "similar_recipe_id", "similar_recipe_name",
+        "n_shared_sessions", "cosine")
+
+
 def daily_views(activity: DataFrame) -> DataFrame:
     """``recipe_id, event_day, n_views`` with zero days filled in between each
     recipe's first and the clickstream's last day."""
@@ -136,3 +176,9 @@ def daily_views_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecast_views(series.join(popular, "recipe_id", "left_semi"))
 
 
+
+
+def recipe_similar_recipes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per catalogue recipe, the ten recipes most often viewed alongside it:
+    the per-recipe side of the recommendations, for 'similar dishes' lists."""
+    return similar_recipes(read_table(spark, base_dir, "website_activity"), read_table(spark, base_dir, "recipe"))

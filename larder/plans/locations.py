@@ -16,10 +16,13 @@ from larder.operators.geo import (anchor_points, attach_anchor, checked_lookup,
                                   geocode, greatest_separation, nearest_site_per_key, region_predicate)
 from larder.operators.clustering import place_hubs
 from larder.operators.sizing import broadcast_if_small
+from larder.session import materialize
 from larder.sources import read_table
 
 HUBS = {"chicago": ("CHICAGO", "IL"), "gary": ("GARY", "IN")}
 SAME_DAY_RADIUS_MILES = 50.0
+# A supplier farther than this from an address cannot deliver to it next day.
+DELIVERY_RADIUS_KM = 250.0
 HUB_COUNT = 10
 # Distance bands in km, lower bound inclusive.
 DISTANCE_BANDS_KM = [("0-10", 0, 10), ("10-50", 10, 50), ("50-100", 50, 100),
@@ -174,6 +177,45 @@ def customer_profile_report(customer_data, addresses, survey, cities, suppliers)
                       "supplier_id", "distance_in_km")
 
 
+def nearest_supplier_by_address_report(cities: DataFrame, addresses: DataFrame,
+                                       suppliers: DataFrame) -> DataFrame:
+    """``address_id, customer_id, supplier_id, distance_in_km`` for every
+    located address; the distance is NULL when no supplier is located."""
+    lookup = checked_lookup(cities)
+    locs = address_locations(addresses.select("address_id", "customer_city", "customer_state"), lookup)
+    best = nearest_site_per_key(locs.select("address_id", "lat", "long"),
+                                supplier_sites(suppliers, lookup), "address_id", 1)
+    return (best.join(addresses.select("address_id", "customer_id"), "address_id")
+                .select("address_id", "customer_id", F.col("site_id").alias("supplier_id"),
+                        (F.col("distance_m") / METRES_PER_KM).alias("distance_in_km")))
+
+
+def supplier_coverage_gaps_report(cities: DataFrame, addresses: DataFrame, suppliers: DataFrame,
+                                  radius_km: float = DELIVERY_RADIUS_KM) -> DataFrame:
+    """``state, located_customers, customers_beyond_radius, share_beyond_radius,
+    farthest_km`` per normalised address state.
+
+    A customer counts in a state when it has a located address there, and as
+    beyond the radius when one of those addresses has no supplier within
+    ``radius_km`` (or no located supplier at all). States are ordered by the
+    share beyond the radius, largest first.
+    """
+    nearest = nearest_supplier_by_address_report(cities, addresses, suppliers)
+    states = addresses.select("address_id", upper_trim("customer_state").alias("state"))
+    beyond = F.col("distance_in_km").isNull() | (F.col("distance_in_km") > F.lit(radius_km))
+    per_customer = (nearest.join(states, "address_id")
+                    .groupBy("state", "customer_id")
+                    .agg(F.max(beyond).alias("_beyond"), F.max("distance_in_km").alias("_far")))
+    summary = per_customer.groupBy("state").agg(
+        F.count("*").alias("located_customers"),
+        F.count(F.when(F.col("_beyond"), True)).alias("customers_beyond_radius"),
+        F.max("_far").alias("farthest_km"))
+    return (summary.select("state", "located_customers", "customers_beyond_radius",
+                           (F.col("customers_beyond_radius") / F.col("located_customers")).alias("share_beyond_radius"),
+                           "farthest_km")
+                   .orderBy(F.col("share_beyond_radius").desc(), F.col("state").asc()))
+
+
 def geocode_customers_report(addresses: DataFrame, cities: DataFrame) -> DataFrame:
     lk = checked_lookup(cities)
     a = addresses.select("address_id", "customer_id", "customer_city", "customer_state")
@@ -269,14 +311,14 @@ def nearest_three_suppliers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def nearest_supplier_by_address(spark: SparkSession, base_dir: str) -> DataFrame:
     """The nearest supplier of every located customer address."""
-    cities, addresses, suppliers = _t(spark, base_dir, "us_cities", "customer_address", "supplier_info")
-    lookup = checked_lookup(cities)
-    locs = address_locations(addresses.select("address_id", "customer_city", "customer_state"), lookup)
-    best = nearest_site_per_key(locs.select("address_id", "lat", "long"),
-                                supplier_sites(suppliers, lookup), "address_id", 1)
-    return (best.join(addresses.select("address_id", "customer_id"), "address_id")
-                .select("address_id", "customer_id", F.col("site_id").alias("supplier_id"),
-                        (F.col("distance_m") / METRES_PER_KM).alias("distance_in_km")))
+    return nearest_supplier_by_address_report(*_t(spark, base_dir, "us_cities", "customer_address",
+                                                  "supplier_info"))
+
+
+def supplier_coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per state, located customers whose nearest supplier is beyond the
+    delivery radius, to show where a new supplier would help most."""
+    return supplier_coverage_gaps_report(*_t(spark, base_dir, "us_cities", "customer_address", "supplier_info"))
 
 
 def regional_customer_distances(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -352,15 +394,43 @@ def state_customer_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return state_customer_summary_report(*_t(spark, base_dir, "customer_address", "us_cities"))
 
 
-def hub_points(addresses: DataFrame, cities: DataFrame) -> DataFrame:
-    """One point per located address: its lowest (lat, long) lookup match."""
+def address_points(addresses: DataFrame, cities: DataFrame) -> DataFrame:
+    """``address_id, lat, long``: one point per located address, its lowest
+    (lat, long) lookup match."""
     located = address_locations(addresses.select("address_id", "customer_city", "customer_state"),
                                 checked_lookup(cities))
     located = located.where(F.col("lat").isNotNull() & F.col("long").isNotNull())
     first = located.groupBy("address_id").agg(F.min(F.struct("lat", "long")).alias("_p"))
-    return first.select(F.col("_p.lat").alias("lat"), F.col("_p.long").alias("long"))
+    return first.select("address_id", F.col("_p.lat").alias("lat"), F.col("_p.long").alias("long"))
+
+
+def hub_points(addresses: DataFrame, cities: DataFrame) -> DataFrame:
+    """The points hubs are placed over: one per located address."""
+    return address_points(addresses, cities).select("lat", "long")
+
+
+def assign_to_hubs(points: DataFrame, hubs: DataFrame) -> DataFrame:
+    """``address_id, hub_id, distance_km``: the nearest hub of every point
+    (ties to the lower hub id), found by the same cube search as the nearest
+    supplier, so no point is paired with every hub."""
+    best = nearest_site_per_key(points, hubs.select(F.col("hub_id").alias("site_id"), "lat", "long"),
+                                "address_id", 1)
+    return best.select("address_id", F.col("site_id").alias("hub_id"),
+                       (F.col("distance_m") / METRES_PER_KM).alias("distance_km"))
 
 
 def hub_placement(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten distribution hubs, each the centre of the located addresses nearest to it."""
     return place_hubs(hub_points(*_t(spark, base_dir, "customer_address", "us_cities")), HUB_COUNT)
+
+
+def customer_hub_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every located customer address with its nearest placed hub and the
+    distance, to route deliveries once the hubs are open."""
+    addresses, cities = _t(spark, base_dir, "customer_address", "us_cities")
+    points = materialize(address_points(addresses, cities), "hub-address-points")
+    # At most HUB_COUNT rows, written so the nearest-hub search reads them
+    # rather than repeating the placement's final aggregate.
+    hubs = materialize(place_hubs(points.select("lat", "long"), HUB_COUNT), "placed-hubs")
+    return (assign_to_hubs(points, hubs).join(addresses.select("address_id", "customer_id"), "address_id")
+            .select("address_id", "customer_id", "hub_id", "distance_km"))

@@ -4,13 +4,17 @@ simple baselines on held-out data."""
 import datetime as dt
 import os
 
+import numpy as np
+import pandas as pd
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from larder.functions.geo import great_circle_m
 from larder.operators.clustering import place_hubs
 from larder.plans.learning import daily_views, forecast_views, popular_recipes, recommend_for_sessions, session_recipe_views
-from larder.plans.locations import hub_points
+from larder.plans.locations import address_points, assign_to_hubs, customer_hub_assignment, hub_points
 from larder.sources import read_table
 from tests.conftest import data_root
 
@@ -34,6 +38,35 @@ def test_hubs_are_centres_of_their_points(spark):
         assert abs(r.lat - h.lat) <= 1e-6 and abs(r.long - h.long) <= 1e-6 and r.n == h.n_points
 
 
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_every_located_address_goes_to_its_nearest_hub(spark, dataset):
+    addresses = read_table(spark, base(dataset), "customer_address")
+    cities = read_table(spark, base(dataset), "us_cities")
+    got = customer_hub_assignment(spark, base(dataset)).toPandas()
+    points = address_points(addresses, cities).toPandas()
+    assert sorted(got.address_id) == sorted(points.address_id)
+    owners = addresses.select("address_id", "customer_id").toPandas().set_index("address_id").customer_id
+    assert (got.set_index("address_id").customer_id == owners.reindex(got.address_id)).all()
+    hubs = place_hubs(hub_points(addresses, cities), 10).toPandas()
+    # Brute force: every point against every hub.
+    lat1, lon1 = np.radians(points.lat.to_numpy())[:, None], np.radians(points.long.to_numpy())[:, None]
+    lat2, lon2 = np.radians(hubs.lat.to_numpy())[None, :], np.radians(hubs.long.to_numpy())[None, :]
+    h = np.sin((lat2 - lat1) / 2) ** 2 + np.cos(lat1) * np.cos(lat2) * np.sin((lon2 - lon1) / 2) ** 2
+    km = 2 * 6371.0 * np.arcsin(np.sqrt(np.minimum(h, 1.0)))
+    best = pd.DataFrame({"address_id": points.address_id, "best_km": km.min(axis=1)})
+    merged = got.merge(best, on="address_id")
+    assert np.allclose(merged.distance_km, merged.best_km, rtol=1e-9, atol=1e-6)
+    assert set(got.hub_id) <= set(hubs.hub_id)
+
+
+def test_assignment_ties_go_to_the_lower_hub(spark):
+    points = spark.createDataFrame([(1, 40.0, -90.0), (2, None, None)], "address_id long, lat double, long double")
+    hubs = spark.createDataFrame([(2, 41.0, -90.0), (1, 39.0, -90.0), (3, 40.0, -80.0)],
+                                 "hub_id int, lat double, long double")
+    got = {r.address_id: r.hub_id for r in assign_to_hubs(points, hubs).collect()}
+    assert got[1] == 1
+
+
 def test_recommendations_beat_chance_on_held_out_views(spark):
     raw = read_table(spark, base(), "website_activity")
     recipe = read_table(spark, base(), "recipe")
