@@ -91,10 +91,11 @@ def similar_recipes(activity: DataFrame, recipe: DataFrame, n: int = RECOMMENDAT
     catalogue = broadcast_if_small(recipe.select("recipe_id"))
     members = distinct_members(views.join(catalogue, "recipe_id", "left_semi"), "session_id", "recipe_id")
     pairs = pairs_from_members(members, "session_id", "recipe_id", min_shared)
-    both = pairs.select(F.col("item_a").alias("recipe_id"), F.col("item_b").alias("similar_recipe_id"),
-                        "n_sessions").unionByName(
-           pairs.select(F.col("item_b").alias("recipe_id"), F.col("item_a").alias("similar_recipe_id"),
-                        "n_sessions"))
+    # Each pair once in both directions, from a single pass over the pair count.
+    directions = F.explode(F.array(F.struct(F.col("item_a").alias("r"), F.col("item_b").alias("s")),
+                                   F.struct(F.col("item_b").alias("r"), F.col("item_a").alias("s"))))
+    both = pairs.select(directions.alias("_d"), "n_sessions").select(
+        F.col("_d.r").alias("recipe_id"), F.col("_d.s").alias("similar_recipe_id"), "n_sessions")
     support = broadcast_if_small(members.groupBy("recipe_id").agg(F.count("*").alias("n_a")))
     other = support.select(F.col("recipe_id").alias("similar_recipe_id"), F.col("n_a").alias("n_b"))
     scored = both.join(support, "recipe_id").join(other, "similar_recipe_id").select(
