@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.clickstream import VIEW_RECIPE
@@ -111,20 +111,31 @@ def similar_recipes(activity: DataFrame, recipe: DataFrame, n: int = RECOMMENDAT
         "n_shared_sessions", "cosine")
 
 
-def daily_views(activity: DataFrame) -> DataFrame:
-    """``recipe_id, event_day, n_views`` with zero days filled in between each
-    recipe's first and the clickstream's last day."""
+def daily_view_counts(activity: DataFrame) -> DataFrame:
+    """``recipe_id, event_day, n_views`` for the days a recipe was viewed.
+
+    Written once, since the forecast reads it in several branches that would
+    otherwise each rescan the clickstream.
+    """
     views = distinct_events(activity).where((F.col("event_type") == VIEW_RECIPE) & F.col("recipe_id").isNotNull())
-    # One row per (recipe, day): written once, since the forecast reads it in
-    # several branches that would otherwise each rescan the clickstream.
-    per = materialize(
-        views.groupBy("recipe_id", F.to_date("event_timestamp").alias("event_day")).agg(F.count("*").alias("n")),
+    return materialize(
+        views.groupBy("recipe_id", F.to_date("event_timestamp").alias("event_day")).agg(F.count("*").alias("n_views")),
         "daily-views")
-    last = per.select(F.max("event_day")).scalar()
-    span = per.groupBy("recipe_id").agg(F.min("event_day").alias("first"))
+
+
+def fill_days(counts: DataFrame, last: Column) -> DataFrame:
+    """``counts`` with zero days filled in between each recipe's first day and ``last``."""
+    span = counts.groupBy("recipe_id").agg(F.min("event_day").alias("first"))
     grid = span.select("recipe_id", F.explode(F.sequence("first", last)).alias("event_day"))
-    return grid.join(per, ["recipe_id", "event_day"], "left") \
-               .select("recipe_id", "event_day", F.coalesce("n", F.lit(0)).alias("n_views"))
+    return grid.join(counts, ["recipe_id", "event_day"], "left") \
+               .select("recipe_id", "event_day", F.coalesce("n_views", F.lit(0)).alias("n_views"))
+
+
+def daily_views(activity: DataFrame) -> DataFrame:
+    """``recipe_id, event_day, n_views`` with zero days filled in between each
+    recipe's first and the clickstream's last day."""
+    counts = daily_view_counts(activity)
+    return fill_days(counts, counts.select(F.max("event_day")).scalar())
 
 
 def popular_recipes(series: DataFrame, share: float = POPULAR_SHARE) -> DataFrame:
@@ -172,9 +183,15 @@ def recipe_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
 def daily_views_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily views of each popular recipe (at least 1% of all views) forecast
     for the week after the data ends."""
-    series = daily_views(read_table(spark, base_dir, "website_activity"))
-    popular = broadcast_if_small(popular_recipes(series))
-    return forecast_views(series.join(popular, "recipe_id", "left_semi"))
+    counts = daily_view_counts(read_table(spark, base_dir, "website_activity"))
+    # Each popular recipe holds at least POPULAR_SHARE of all views, so there
+    # are at most 1 / POPULAR_SHARE of them.
+    popular = F.broadcast(popular_recipes(counts))
+    # The popular recipes' filled history is small; written once, the forecast
+    # branches read it instead of each repeating the fill.
+    history = materialize(fill_days(counts.join(popular, "recipe_id", "left_semi"),
+                                    counts.select(F.max("event_day")).scalar()), "popular-daily-views")
+    return forecast_views(history)
 
 
 
