@@ -24,6 +24,8 @@ SAME_DAY_RADIUS_MILES = 50.0
 # A supplier farther than this from an address cannot deliver to it next day.
 DELIVERY_RADIUS_KM = 250.0
 HUB_COUNT = 10
+# Addresses within this distance of their hub count as near in the hub load report.
+HUB_NEAR_KM = 100.0
 # Distance bands in km, lower bound inclusive.
 DISTANCE_BANDS_KM = [("0-10", 0, 10), ("10-50", 10, 50), ("50-100", 50, 100),
                      ("100-500", 100, 500), ("500+", 500, None)]
@@ -424,13 +426,41 @@ def hub_placement(spark: SparkSession, base_dir: str) -> DataFrame:
     return place_hubs(hub_points(*_t(spark, base_dir, "customer_address", "us_cities")), HUB_COUNT)
 
 
-def customer_hub_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every located customer address with its nearest placed hub and the
-    distance, to route deliveries once the hubs are open."""
-    addresses, cities = _t(spark, base_dir, "customer_address", "us_cities")
+def hub_assignment_report(addresses: DataFrame, cities: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The placed hubs and ``address_id, customer_id, hub_id, distance_km``
+    for every located address."""
     points = materialize(address_points(addresses, cities), "hub-address-points")
     # At most HUB_COUNT rows, written so the nearest-hub search reads them
     # rather than repeating the placement's final aggregate.
     hubs = materialize(place_hubs(points.select("lat", "long"), HUB_COUNT), "placed-hubs")
-    return (assign_to_hubs(points, hubs).join(addresses.select("address_id", "customer_id"), "address_id")
-            .select("address_id", "customer_id", "hub_id", "distance_km"))
+    assigned = (assign_to_hubs(points, hubs).join(addresses.select("address_id", "customer_id"), "address_id")
+                .select("address_id", "customer_id", "hub_id", "distance_km"))
+    return hubs, assigned
+
+
+def hub_service_load_report(hubs: DataFrame, assigned: DataFrame) -> DataFrame:
+    """``hub_id, lat, long, n_addresses, n_customers, mean_distance_km,
+    max_distance_km, addresses_within_100km`` per placed hub."""
+    per_hub = assigned.groupBy("hub_id").agg(
+        F.count("*").alias("n_addresses"),
+        F.count_distinct("customer_id").alias("n_customers"),
+        F.avg("distance_km").alias("mean_distance_km"),
+        F.max("distance_km").alias("max_distance_km"),
+        F.count_if(F.col("distance_km") <= F.lit(HUB_NEAR_KM)).alias("addresses_within_100km"))
+    # hubs holds at most HUB_COUNT rows.
+    return F.broadcast(hubs.select("hub_id", "lat", "long")).join(per_hub, "hub_id", "left").select(
+        "hub_id", "lat", "long", F.coalesce("n_addresses", F.lit(0)).alias("n_addresses"),
+        F.coalesce("n_customers", F.lit(0)).alias("n_customers"), "mean_distance_km", "max_distance_km",
+        F.coalesce("addresses_within_100km", F.lit(0)).alias("addresses_within_100km"))
+
+
+def customer_hub_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every located customer address with its nearest placed hub and the
+    distance, to route deliveries once the hubs are open."""
+    return hub_assignment_report(*_t(spark, base_dir, "customer_address", "us_cities"))[1]
+
+
+def hub_service_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per placed hub: addresses and customers it serves and how far they are,
+    to size each hub's capacity."""
+    return hub_service_load_report(*hub_assignment_report(*_t(spark, base_dir, "customer_address", "us_cities")))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from larder.functions.geo import great_circle_m
 from larder.operators.clustering import place_hubs
 from larder.plans.learning import daily_views, forecast_views, popular_recipes, recommend_for_sessions, session_recipe_views
-from larder.plans.locations import address_points, assign_to_hubs, customer_hub_assignment, hub_points
+from larder.plans.locations import (address_points, assign_to_hubs, customer_hub_assignment, hub_assignment_report,
+                                   hub_points, hub_service_load_report)
 from larder.sources import read_table
 from tests.conftest import data_root
 
@@ -59,6 +60,23 @@ def test_every_located_address_goes_to_its_nearest_hub(spark, dataset):
     assert set(got.hub_id) <= set(hubs.hub_id)
 
 
+def test_hub_load_sums_its_assigned_addresses(spark):
+    hubs, assigned = hub_assignment_report(read_table(spark, base("odd"), "customer_address"),
+                                           read_table(spark, base("odd"), "us_cities"))
+    got = hub_service_load_report(hubs, assigned).toPandas().set_index("hub_id")
+    a = assigned.toPandas()
+    assert sorted(got.index) == sorted(hubs.toPandas().hub_id)
+    want = a.groupby("hub_id").agg(n_addresses=("address_id", "size"), n_customers=("customer_id", "nunique"),
+                                   mean_distance_km=("distance_km", "mean"), max_distance_km=("distance_km", "max"))
+    want["addresses_within_100km"] = a.assign(near=a.distance_km <= 100.0).groupby("hub_id").near.sum()
+    for hub, row in want.iterrows():
+        g = got.loc[hub]
+        assert g.n_addresses == row.n_addresses and g.n_customers == row.n_customers
+        assert g.addresses_within_100km == row.addresses_within_100km
+        assert np.isclose(g.mean_distance_km, row.mean_distance_km) and np.isclose(g.max_distance_km, row.max_distance_km)
+    assert got.n_addresses.sum() == len(a)
+
+
 def test_assignment_ties_go_to_the_lower_hub(spark):
     points = spark.createDataFrame([(1, 40.0, -90.0), (2, None, None)], "address_id long, lat double, long double")
     hubs = spark.createDataFrame([(2, 41.0, -90.0), (1, 39.0, -90.0), (3, 40.0, -80.0)],
