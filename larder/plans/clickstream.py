@@ -194,6 +194,27 @@ def recipe_conversion_frame(activity: DataFrame, recipe: DataFrame) -> DataFrame
                       F.when(F.col("_viewers") > 0, F.col("_buyers") / F.col("_viewers")).alias("cart_rate"))
 
 
+def session_exit_recipes_frame(activity: DataFrame, recipe: DataFrame) -> DataFrame:
+    """Per viewed recipe: sessions that viewed it, sessions whose last event
+    was a view of it, and that share.
+
+    A session's last event is its latest by time, then event id (then type and
+    recipe, non-NULL first), found with a max over a struct, which combines
+    map-side, so a large session is never gathered into one task.
+    """
+    events = distinct_events(activity).where(F.col("session_id").isNotNull())
+    last = events.groupBy("session_id").agg(
+        F.max(F.struct("event_timestamp", "event_id", "event_type", "recipe_id")).alias("_l"))
+    exits = (last.where((F.col("_l.event_type") == VIEW_RECIPE) & F.col("_l.recipe_id").isNotNull())
+                 .groupBy(F.col("_l.recipe_id").alias("recipe_id")).agg(F.count("*").alias("exit_sessions")))
+    viewers = (_views(events).select("recipe_id", "session_id").distinct()
+               .groupBy("recipe_id").agg(F.count("*").alias("viewing_sessions")))
+    exit_n = F.coalesce("exit_sessions", F.lit(0))
+    return (viewers.join(exits, "recipe_id", "left").join(_catalogue(recipe), "recipe_id", "left")
+                   .select("recipe_id", "recipe_name", "viewing_sessions", exit_n.alias("exit_sessions"),
+                           (exit_n / F.col("viewing_sessions")).alias("exit_share")))
+
+
 def _recipe_terms(recipe: DataFrame, column: str, name: str) -> DataFrame:
     """Distinct ``lower(trim())`` entries of an array column per recipe."""
     terms = recipe.select("recipe_id", F.explode(F.array_distinct(
@@ -422,6 +443,12 @@ def recipe_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
     return recipe_conversion_frame(_a(spark, base_dir), _r(spark, base_dir))
 
 
+def session_exit_recipes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per viewed recipe, how many viewing sessions ended on it, to find
+    recipes that lose visitors."""
+    return session_exit_recipes_frame(_a(spark, base_dir), _r(spark, base_dir))
+
+
 def recipe_views_by_tag(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily recipe views rolled up to catalogue tags."""
     return recipe_views_by_tag_frame(_a(spark, base_dir), _r(spark, base_dir))
