@@ -36,6 +36,9 @@ JOBS: dict[str, Job] = {
     "dedupe_city_lookup": Job(locations.dedupe_city_lookup_table),
     "unmatched_customer_addresses": Job(locations.unmatched_customer_addresses),
     "hub_placement": Job(locations.hub_placement),
+    "customer_hub_assignment": Job(locations.customer_hub_assignment),
+    "hub_service_load": Job(locations.hub_service_load),
+    "supplier_coverage_gaps": Job(locations.supplier_coverage_gaps),
     "ingest_customer_master": Job(customers.ingest_customer_master),
     "daily_session_report": Job(clickstream.daily_session_report, ("event_day",), quarantine=True),
     "ingest_website_activity": Job(clickstream.ingest_website_activity, ("event_day",), quarantine=True),
@@ -48,6 +51,7 @@ JOBS: dict[str, Job] = {
     "top_orders_parts_by_segment": Job(orders.top_orders_parts_by_segment, ("c_mktsegment",)),
     "approx_daily_distinct_sessions": Job(approx.approx_daily_distinct_sessions),
     "recipe_recommendations": Job(learning.recipe_recommendations),
+    "recipe_similar_recipes": Job(learning.recipe_similar_recipes),
     "daily_views_forecast": Job(learning.daily_views_forecast),
 }
 

@@ -3,7 +3,9 @@
 import os
 import tempfile
 
-from larder.jobs import run
+import pytest
+
+from larder.jobs import JOBS, run
 from tests.conftest import data_root
 
 
@@ -18,3 +20,12 @@ def test_rerun_replaces(spark):
     assert written.count() == want.count()
     assert spark.read.parquet(f"{out}/quarantine").count() > 0
     assert "event_day" in written.columns
+
+
+@pytest.mark.parametrize("name", ["supplier_coverage_gaps", "recipe_similar_recipes"])
+def test_report_rerun_replaces(spark, name):
+    base = os.path.join(data_root(), "sf0.01")
+    out = tempfile.mkdtemp(prefix="jobs-")
+    for _ in range(2):
+        path = run(spark, name, base, out)
+    assert spark.read.parquet(path).count() == JOBS[name].build(spark, base).count() > 0
