@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.wordhash import SHINGLE_WORDS, hash_texts, text_slices
+from larder.llm.wordhash import SHINGLE_WORDS, fold_case, hash_texts, text_slices
 from larder.session import materialize
 
 SIMILARITY = 0.8
@@ -50,7 +50,7 @@ class ItemIndex:
     """Fingerprints and shingles of a block of benchmark items."""
 
     def __init__(self, ids: list[int], texts: list[str]) -> None:
-        words = hash_texts(pa.array(texts, pa.large_string()))
+        words = hash_texts(fold_case(pa.array(texts, pa.large_string())))
         shingles = words.shingles()
         self.ids = np.array(ids, np.int64)
         self.lengths = np.diff(words.bounds)
@@ -136,7 +136,7 @@ def _finder(index: ItemIndex, similarity: float):
         for batch in batches:
             out = []
             for rows, texts in text_slices(batch.column("text")):
-                words = hash_texts(texts)
+                words = hash_texts(fold_case(texts))
                 shingles = words.shingles()
                 hits = index.holds(shingles.hashes)
                 owners = np.searchsorted(shingles.bounds, hits, "right") - 1

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.components import connected_components
-from larder.llm.wordhash import Words, bag_overlap, hash_texts, mix, text_slices
+from larder.llm.wordhash import Words, bag_overlap, fold_case, hash_texts, mix, text_slices
 from larder.session import materialize
 
 SIMILARITY = 0.8
@@ -113,7 +113,7 @@ def _lists(values: np.ndarray, filled: np.ndarray) -> pa.ListArray:
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, texts in text_slices(batch.column("text")):
-            shingles = hash_texts(texts).shingles()
+            shingles = hash_texts(fold_case(texts)).shingles()
             signatures = bag_signatures(shingles, SLOTS)
             filled = np.diff(shingles.bounds) > 0
             part = batch.slice(rows.start, rows.stop - rows.start)
@@ -129,8 +129,8 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # The other text of a pair may be much longer, so it is sliced as well.
             for inner, others in text_slices(part.column("other_text")):
                 length = inner.stop - inner.start
-                overlap = bag_overlap(hash_texts(texts.slice(inner.start, length)).shingles(),
-                                      hash_texts(others).shingles())
+                overlap = bag_overlap(hash_texts(fold_case(texts.slice(inner.start, length))).shingles(),
+                                      hash_texts(fold_case(others)).shingles())
                 ids = part.slice(inner.start, length)
                 yield pa.RecordBatch.from_arrays(
                     [ids.column("a"), ids.column("b"), pa.array(overlap)], ["a", "b", "overlap"])
@@ -188,7 +188,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Rows are in one group if a chain of links joins them. Equal texts are
     linked, a null text being an empty one, and so are texts whose bags of
-    five-word shingles have a weighted Jaccard similarity of at least
+    five-word shingles, whatever their case, have a weighted Jaccard similarity of at least
     ``similarity``. ``group_id`` is the smallest id of the group. Rows that
     share an id, or have none, are grouped by their own texts; a group
     whose rows all lack an id has a null ``group_id``. Texts without any

@@ -140,6 +140,11 @@ def hash_texts(texts: pa.Array, table: np.ndarray = ALPHANUMERIC) -> Words:
     return _hash_words(raw[bounds[0]:bounds[-1]], bounds - bounds[0], table)
 
 
+def fold_case(texts: pa.Array) -> pa.Array:
+    """Lower-case all letters; hashing by itself folds only A-Z."""
+    return pc.utf8_lower(texts)
+
+
 def bag_overlap(a: Words, b: Words) -> np.ndarray:
     """Multiset Jaccard similarity of each row of ``a`` with the same row of ``b``.
 
