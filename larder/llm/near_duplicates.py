@@ -33,7 +33,10 @@ SIMILARITY = 0.8
 BANDS = 25
 BAND_SLOTS = 5
 SLOTS = BANDS * BAND_SLOTS
-SKETCH_WORDS = -(-SLOTS // 16)
+
+# Texts that a band's lead does not settle are compared by longer signatures,
+# whose estimate is close enough to leave few pairs for the exact count.
+FINE_SLOTS = 1024
 
 _U = np.uint64
 
@@ -97,11 +100,11 @@ def _band_keys(signatures: np.ndarray) -> np.ndarray:
 def _sketches(signatures: np.ndarray) -> np.ndarray:
     """Four bits of every slot, packed into 64-bit words for quick comparison."""
     bits = mix(signatures.view(_U)) & _U(15)
-    padded = np.zeros((len(bits), SKETCH_WORDS * 16), _U)
+    words = -(-bits.shape[1] // 16)
+    padded = np.zeros((len(bits), words * 16), _U)
     padded[:, :bits.shape[1]] = bits
     shifts = np.arange(16, dtype=_U) * _U(4)
-    return np.bitwise_or.reduce(padded.reshape(len(bits), SKETCH_WORDS, 16) << shifts,
-                                axis=2).view(np.int64)
+    return np.bitwise_or.reduce(padded.reshape(len(bits), words, 16) << shifts, axis=2).view(np.int64)
 
 
 def _lists(values: np.ndarray, filled: np.ndarray) -> pa.ListArray:
@@ -122,6 +125,15 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  _lists(_sketches(signatures), filled)], ["id", "digest", "bands", "sketch"])
 
 
+def _sign_finely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows, texts in text_slices(batch.column("text")):
+            sketches = _sketches(bag_signatures(hash_texts(fold_case(texts)).shingles(), FINE_SLOTS))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").slice(rows.start, len(texts)),
+                 _lists(sketches, np.ones(len(texts), bool))], ["id", "fine"])
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, texts in text_slices(batch.column("text")):
@@ -136,33 +148,31 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     [ids.column("a"), ids.column("b"), pa.array(overlap)], ["a", "b", "overlap"])
 
 
-def _links(pairs: DataFrame, given: DataFrame, similarity: float) -> DataFrame:
+def _links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Those of the pairs ``a``, ``b`` of text ids whose bags overlap enough, by exact count.
 
     Texts meet the pairs by ordinary joins, first on ``a``, then on ``b``, so
     adaptive execution can split an id that occurs in very many pairs.
     """
-    pairs = materialize(pairs, "pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = materialize(
-        given.join(needed, "id", "left_semi").dropDuplicates(["id"]), "texts")
-    both = pairs.join(texts.select(F.col("id").alias("a"), "text"), "a").join(
+    both = materialize(pairs, "pairs").join(texts.select(F.col("id").alias("a"), "text"), "a").join(
         texts.select(F.col("id").alias("b"), F.col("text").alias("other_text")), "b")
     compared = both.select("a", "b", "text", "other_text").mapInArrow(
         _compare, "a long, b long, overlap double")
     return materialize(compared.where(F.col("overlap") >= similarity).select("a", "b"), "links")
 
 
-def _may_link(a: str, b: str, similarity: float) -> Column:
-    """True unless two sketches differ in more slots than linked texts ever do."""
-    spread = (similarity * (1 - similarity) / SLOTS) ** 0.5
-    differing = F.lit(0)
-    for i in range(SKETCH_WORDS):
-        x = F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 2)).bitwiseAND(F.lit(0x1111111111111111))
-        differing += F.bit_count(x)
-    return differing <= SLOTS * (1 - similarity + 4 * spread)
+def _may_link(a: str, b: str, slots: int, similarity: float) -> Column:
+    """True unless sketches of ``slots`` slots differ in more of them than linked texts ever do."""
+    spread = (similarity * (1 - similarity) / slots) ** 0.5
+
+    def differing_slots(x: Column, y: Column) -> Column:
+        bits = x.bitwiseXOR(y)
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+        return F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+
+    differing = F.aggregate(F.zip_with(a, b, differing_slots), F.lit(0), lambda total, n: total + n)
+    return differing <= slots * (1 - similarity + 4 * spread)
 
 
 def _shared_bands(signed: DataFrame) -> DataFrame:
@@ -211,23 +221,31 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         "id", "bands", "sketch").dropDuplicates(["id"])
     shared = materialize(_shared_bands(signed), "leads")
 
-    led = shared.where("id != lead").where(_may_link("sketch", "lead_sketch", similarity)).select(
+    # The ids grow with the documents, so they are never broadcast.
+    texts = materialize(given.join(shared.select("id").distinct().hint("merge"), "id", "left_semi").dropDuplicates(
+        ["id"]), "texts")
+
+    led = shared.where("id != lead").where(_may_link("sketch", "lead_sketch", SLOTS, similarity)).select(
         F.col("id").alias("a"), F.col("lead").alias("b")).distinct()
-    links = _links(led, given, similarity)
+    links = _links(led, texts, similarity)
     groups = connected_components(links)
 
-    placed = shared.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-        "band", "id", "lead", "sketch", F.coalesce("component", "id").alias("component"))
+    placed = shared.where("id != lead").join(groups.withColumnRenamed("node", "id"), "id", "left").select(
+        "band", "id", "sketch", F.coalesce("component", "id").alias("component"))
     apart = placed.groupBy("band").agg(
         F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    unsettled = placed.where("id != lead").join(apart.select("band"), "band")
+    unsettled = materialize(placed.join(apart.select("band"), "band"), "unsettled")
+    fine = materialize(texts.join(unsettled.select("id").distinct(), "id", "left_semi").select("id", "text").mapInArrow(
+        _sign_finely, "id long, fine array<long>"), "fine")
+    unsettled = unsettled.join(fine, "id")
     others = unsettled.select("band", *(F.col(c).alias(f"other_{c}")
-                                        for c in ("id", "sketch", "component")))
+                                        for c in ("id", "sketch", "component", "fine")))
     rest = unsettled.join(others, "band").where(
         (F.col("id") < F.col("other_id")) & (F.col("component") != F.col("other_component"))
-        & _may_link("sketch", "other_sketch", similarity)).select(
+        & _may_link("sketch", "other_sketch", SLOTS, similarity)
+        & _may_link("fine", "other_fine", FINE_SLOTS, similarity)).select(
         F.col("id").alias("a"), F.col("other_id").alias("b")).distinct()
-    late = _links(rest, given, similarity)
+    late = _links(rest, texts, similarity)
     if not late.isEmpty():
         groups = connected_components(groups.toDF("a", "b").unionByName(late))
     return membership.join(groups, F.col("text_id") == F.col("node"), "left").select(
