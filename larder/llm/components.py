@@ -42,10 +42,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     current = materialize(edges.where("a != b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
+    seen = None
     while True:
-        following = materialize(_hook(_hook(current, True), False), "edges")
-        settled = following.count() == current.count() and following.join(
-            current, ["a", "b"], "left_anti").isEmpty()
-        if settled:
-            return following.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        current = following
+        # Edges are distinct, so count and combined hash tell whether a pass changed any.
+        state = current.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.hash("a", "b"))).first()
+        if state == seen:
+            return current.select(F.col("a").alias("node"), F.col("b").alias("component"))
+        seen = state
+        current = materialize(_hook(_hook(current, True), False), "edges")

@@ -128,10 +128,12 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sign_finely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, texts in text_slices(batch.column("text")):
-            sketches = _sketches(bag_signatures(hash_texts(fold_case(texts)).shingles(), FINE_SLOTS))
+            shingles = hash_texts(fold_case(texts)).shingles()
+            every = np.ones(len(texts), bool)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").slice(rows.start, len(texts)),
-                 _lists(sketches, np.ones(len(texts), bool))], ["id", "fine"])
+                 _lists(_band_keys(bag_signatures(shingles, SLOTS)), every),
+                 _lists(_sketches(bag_signatures(shingles, FINE_SLOTS)), every)], ["id", "bands", "fine"])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,20 +163,31 @@ def _links(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     return materialize(compared.where(F.col("overlap") >= similarity).select("a", "b"), "links")
 
 
-def _may_link(a: str, b: str, slots: int, similarity: float) -> Column:
-    """True unless sketches of ``slots`` slots differ in more of them than linked texts ever do."""
-    spread = (similarity * (1 - similarity) / slots) ** 0.5
+def _differing(x: Column, y: Column) -> Column:
+    """In how many of its 16 slots one word of a sketch differs from another."""
+    bits = x.bitwiseXOR(y)
+    bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+    bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+    return F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
 
-    def differing_slots(x: Column, y: Column) -> Column:
-        bits = x.bitwiseXOR(y)
-        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
-        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
-        return F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
 
-    differing = F.aggregate(F.zip_with(a, b, differing_slots), F.lit(0), lambda total, n: total + n)
+def _may_link(differing: Column, slots: int, similarity: float) -> Column:
+    """True unless more slots differ than ever do between linked texts."""
+    spread = (similarity * (1 - similarity) / slots) ** 0.5
     return differing <= slots * (1 - similarity + 4 * spread)
 
 
+def _sketches_agree(a: str, b: str, similarity: float) -> Column:
+    words = range(-(-SLOTS // 16))
+    return _may_link(sum((_differing(F.get(a, F.lit(i)), F.get(b, F.lit(i))) for i in words), F.lit(0)),
+                     SLOTS, similarity)
+
+
+def _fine_sketches_agree(a: str, b: str, similarity: float) -> Column:
+    return _may_link(F.aggregate(F.zip_with(a, b, _differing), F.lit(0), lambda total, n: total + n),
+                     FINE_SLOTS, similarity)
+
+
 def _shared_bands(signed: DataFrame) -> DataFrame:
     """Columns ``band``, ``id``, ``sketch`` and ``lead``, ``lead_sketch`` of each band that
     several texts share. The lead is the text that meets most others over all
@@ -225,7 +238,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     texts = materialize(given.join(shared.select("id").distinct().hint("merge"), "id", "left_semi").dropDuplicates(
         ["id"]), "texts")
 
-    led = shared.where("id != lead").where(_may_link("sketch", "lead_sketch", SLOTS, similarity)).select(
+    led = shared.where("id != lead").where(_sketches_agree("sketch", "lead_sketch", similarity)).select(
         F.col("id").alias("a"), F.col("lead").alias("b")).distinct()
     links = _links(led, texts, similarity)
     groups = connected_components(links)
@@ -236,15 +249,17 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     unsettled = materialize(placed.join(apart.select("band"), "band"), "unsettled")
     fine = materialize(texts.join(unsettled.select("id").distinct(), "id", "left_semi").select("id", "text").mapInArrow(
-        _sign_finely, "id long, fine array<long>"), "fine")
+        _sign_finely, "id long, bands array<long>, fine array<long>"), "fine")
     unsettled = unsettled.join(fine, "id")
     others = unsettled.select("band", *(F.col(c).alias(f"other_{c}")
-                                        for c in ("id", "sketch", "component", "fine")))
+                                        for c in ("id", "sketch", "component", "bands", "fine")))
+    # A pair that meets in several bands counts in the first of them.
     rest = unsettled.join(others, "band").where(
         (F.col("id") < F.col("other_id")) & (F.col("component") != F.col("other_component"))
-        & _may_link("sketch", "other_sketch", SLOTS, similarity)
-        & _may_link("fine", "other_fine", FINE_SLOTS, similarity)).select(
-        F.col("id").alias("a"), F.col("other_id").alias("b")).distinct()
+        & _sketches_agree("sketch", "other_sketch", similarity)
+        & (F.get(F.array_intersect("bands", "other_bands"), F.lit(0)) == F.col("band"))
+        & _fine_sketches_agree("fine", "other_fine", similarity)).select(
+        F.col("id").alias("a"), F.col("other_id").alias("b"))
     late = _links(rest, texts, similarity)
     if not late.isEmpty():
         groups = connected_components(groups.toDF("a", "b").unionByName(late))
