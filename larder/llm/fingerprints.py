@@ -84,16 +84,15 @@ def merge_fingerprints(parts: DataFrame, key: str, fingerprint: str = "fingerpri
     hashes of a key, so a key with very many parts stays small in the shuffle.
     """
     raw = F.unbase64(F.coalesce(F.col(fingerprint), F.lit("")))
-    hashes = parts.select(F.col(key), raw.alias("_raw")).select(key, F.explode(F.transform(
+    hashes = parts.select(F.col(key), raw.alias("_raw")).where(F.length("_raw") > 0).select(key, F.explode(F.transform(
         F.sequence(F.lit(1), F.length("_raw"), F.lit(_HASH_BYTES)),
-        lambda i: F.substring(F.col("_raw"), i, F.lit(_HASH_BYTES)))).alias("_hash")).where(
-        F.length("_hash") > 0).distinct()
+        lambda i: F.substring(F.col("_raw"), i, F.lit(_HASH_BYTES)))).alias("_hash")).distinct()
     lowest = hashes.withColumn("_rank", F.row_number().over(
         Window.partitionBy(key).orderBy("_hash"))).where(F.col("_rank") <= K)
-    merged = lowest.groupBy(key).agg(F.sort_array(F.collect_list("_hash")).alias("_hashes"))
-    joined = F.aggregate("_hashes", F.lit(b""), lambda out, h: F.concat(out, h))
-    return parts.select(key).distinct().join(merged, F.col(key).eqNullSafe(merged[key]), "left").select(
-        parts[key], F.coalesce(F.translate(F.base64(joined), "\r\n", ""), F.lit("")).alias(fingerprint))
+    merged = lowest.groupBy(F.col(key).alias("_key")).agg(F.sort_array(F.collect_list("_hash")).alias("_hashes"))
+    joined = F.aggregate("_hashes", F.lit(b"").cast("binary"), lambda out, h: F.concat(out, h))
+    return parts.select(key).distinct().join(merged, F.col(key).eqNullSafe(F.col("_key")), "left").select(
+        key, F.coalesce(F.translate(F.base64(joined), "\r\n", ""), F.lit("")).alias(fingerprint))
 
 
 def _neighbour_ranges(docs: DataFrame, id_col: str) -> DataFrame:

@@ -8,7 +8,7 @@ the highest total score such that none is kept inside a rejected one.
 
 The trees are fitted on pages of the same collection. Elements whose own
 markup, or that of an element around them, says what they are serve as
-examples; half of them hide that markup, so that shape alone is learnt too.
+examples, once with that markup and once without, so that shape alone is learnt too.
 """
 
 from __future__ import annotations
@@ -184,10 +184,10 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own, around = lines[:, -2], lines[:, -1]
             mark = np.where(around < 0, -1, np.where(own != 0, own, around))
             known = mark != 0
-            shown = lines[known]
-            shown[1::2, _MARKS] = 0
-            features += shown.tolist()
-            labels += (mark[known] > 0).astype(float).tolist()
+            unmarked = lines[known]
+            unmarked[:, _MARKS] = 0
+            features += lines[known].tolist() + unmarked.tolist()
+            labels += 2 * (mark[known] > 0).astype(float).tolist()
         yield pa.RecordBatch.from_pydict({"features": pa.array(features, pa.list_(pa.float64())),
                                           "label": pa.array(labels, pa.float64())})
 

@@ -50,7 +50,8 @@ def assign_shards(df: DataFrame, shards: int, source_col: str = "source", id_col
     ``row`` is a struct of all its columns, so their names cannot clash with
     the two new ones. Shards are numbered from 0 and their row counts differ by one at
     most; slots number a shard's rows from 0 without gaps. In each shard a
-    source's share differs from its share of ``df`` by about a row. Every row
+    source's share differs from its share of ``df`` by about a row, besides
+    what chance does where many sources have fewer rows than there are shards. Every row
     is placed, repeated rows and those with a null id or source included;
     nulls form a source of their own. The same rows give the same result.
     """

@@ -20,10 +20,12 @@ allows, else 32-bit. The dictionary lies in a table of its own.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 import zlib
 from collections.abc import Callable, Iterator
-from itertools import groupby
+from functools import cache
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +50,12 @@ PACK_SCHEMA = ("part int, number int, dictionary string, doc_ids array<long>, to
                "ends array<long>, frames binary, n_tokens long")
 
 
+@cache
+def _encoder(path: str) -> Encoder:
+    """One encoder per worker process, so that tasks share the words it remembers."""
+    return Encoder(path)
+
+
 class Encoder:
     """Encodes texts word by word and remembers the ids of words it has met.
 
@@ -57,8 +65,6 @@ class Encoder:
     """
 
     def __init__(self, path: str) -> None:
-        import os
-
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -77,7 +83,8 @@ class Encoder:
         end = np.array([END_ID], self.dtype).tobytes()
         split = [None if self.special.search(t) else t.replace("\n", " ").split(" ") for t in texts]
         if len(self.words) > _CACHED_WORDS:
-            self.words.clear()
+            # The words met first are mostly the frequent ones.
+            self.words = dict(islice(self.words.items(), _CACHED_WORDS // 2))
         new = list({w for words in split if words is not None for w in words} - self.words.keys())
         self.words.update(zip(new, self._bytes(new)))
         known = self.words.__getitem__
@@ -88,7 +95,7 @@ class Encoder:
 def train_dictionary(docs: DataFrame, tokenizer_path: str) -> bytes:
     """A zstandard dictionary for the ids of ``docs``; empty if there are too few to learn from."""
     def samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer_path)
+        encoder = _encoder(tokenizer_path)
         for batch in batches:
             ids = encoder.encode([t[:DICTIONARY_DOC_BYTES] for t in batch.column("text").to_pylist()])
             yield pa.RecordBatch.from_pydict({"ids": pa.array([i[:DICTIONARY_DOC_BYTES] for i in ids], pa.binary())})
@@ -105,7 +112,7 @@ def _packer(tokenizer_path: str, dictionary: bytes) -> Callable:
     name = hashlib.sha256(dictionary).hexdigest()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, number = Encoder(tokenizer_path), 0
+        encoder, number = _encoder(tokenizer_path), 0
         compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
         for batch in batches:
             sizes = np.cumsum([len(t) for t in batch.column("text").to_pylist()]) // PACK_BYTES
@@ -206,11 +213,16 @@ def read_token_index(spark: SparkSession, path: str) -> DataFrame:
                         for i, s in _unpack(pack, dictionaries)]
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": pa.array(pack["doc_ids"], pa.int64()),
-                    "start": pa.array(pack["start"] + np.cumsum(tokens) - tokens),
-                    "n_tokens": pa.array(tokens), "ids_crc32": pa.array(sums, pa.int64())})
-
-    return packs.join(starts, (F.col("part") == F.col("_part")) & (F.col("number") == F.col("_number"))).drop(
-        "_part", "_number").mapInArrow(index, "doc_id long, start long, n_tokens long, ids_crc32 long")
+                    "within": pa.array(np.cumsum(tokens) - tokens),
+                    "n_tokens": pa.array(tokens), "ids_crc32": pa.array(sums, pa.int64()),
+                    "part": pa.array([pack["part"]] * len(sums), pa.int32()),
+                    "number": pa.array([pack["number"]] * len(sums), pa.int32())})
+
+    # Starts are joined to the documents' short rows, so that no frame is shuffled.
+    return packs.mapInArrow(
+        index, "doc_id long, within long, n_tokens long, ids_crc32 long, part int, number int").join(
+        starts, (F.col("part") == F.col("_part")) & (F.col("number") == F.col("_number"))).select(
+        "doc_id", (F.col("start") + F.col("within")).alias("start"), "n_tokens", "ids_crc32")
 
 
 def encode_collection(docs: DataFrame, tokenizer_path: str) -> DataFrame:
