@@ -21,7 +21,15 @@ ADD_TO_CART = "add_to_cart"
 
 
 def parse_details(c: ColumnOrName) -> Column:
-    return F.try_parse_json(col(c))
+    """The one JSON document that the text holds; NULL if anything follows it.
+
+    The parser ignores what comes after a document, so the text is read as the
+    first of exactly two array elements, the second of which is known.
+    """
+    framed = F.try_parse_json(F.concat(F.lit("["), col(c), F.lit(',"end"]')))
+    alone = (F.try_variant_get(framed, "$[1]", "string") == "end") & \
+        F.try_variant_get(framed, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(framed, "$[0]", "variant"))
 
 
 def json_text(variant: ColumnOrName, key: str) -> Column:

@@ -2,8 +2,8 @@
 
 ``python -m larder.jobs NAME --input DIR --output DIR`` reads the raw tables
 in ``DIR`` with their declared schemas and writes ``<output>/<NAME>`` as
-Parquet. A rerun replaces the table (or, for day-partitioned tables, the days
-it recomputes), so running a job twice never appends twice. Jobs over the
+Parquet. A rerun replaces the whole table, so nothing is appended twice and no
+day stays that the input has lost. Jobs over the
 clickstream also write the rows they could not parse to
 ``<output>/quarantine``.
 """
@@ -57,10 +57,11 @@ JOBS: dict[str, Job] = {
 
 
 def write(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    writer = df.write.mode("overwrite")
+    """Replace the table at ``path``, partitions that ``df`` no longer has included."""
     if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-    writer.parquet(path)
+        df = df.repartition(*partition_by)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
 
 
 def run(spark: SparkSession, name: str, input_dir: str, output_dir: str) -> str:

@@ -20,7 +20,7 @@ from larder.functions.geo import chord_to_metres, great_circle_m, unit_vector
 from larder.functions.text import upper_trim
 from larder.session import checkpoint_root, materialize
 from larder.operators.ranking import first_per_group, top_n_per_group
-from larder.operators.sizing import broadcast_if_small, row_count_at_most
+from larder.operators.sizing import broadcast_if_small
 
 log = logging.getLogger(__name__)
 
@@ -28,8 +28,6 @@ log = logging.getLogger(__name__)
 TIE_MARGIN_M = 0.001
 # Neighbour offsets of a cube, itself included.
 _OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
-# At most this many anchor points are attached to every row.
-MAX_ANCHOR_ROWS = 10_000
 
 
 def dedupe_city_lookup(cities: DataFrame) -> DataFrame:
@@ -219,10 +217,9 @@ def attach_anchor(df: DataFrame, anchors: DataFrame, prefix: str) -> DataFrame:
     """One output row per input row and anchor row, with ``{prefix}_lat``/``_long``.
 
     Every anchor row multiplies the rows; no anchor row empties the result.
-    The anchors travel as one bounded array in a scalar subquery.
+    The anchors travel as one array in a scalar subquery; they are rows of the
+    city lookup, whose size does not grow with the business.
     """
-    if not row_count_at_most(anchors, MAX_ANCHOR_ROWS):
-        raise ValueError(f"more than {MAX_ANCHOR_ROWS} anchor rows for {prefix}")
     arr = anchors.select(F.collect_list(F.struct("lat", "long"))).scalar()
     return (df.withColumn(f"_{prefix}", F.explode(arr))
               .withColumn(f"{prefix}_lat", F.col(f"_{prefix}.lat"))

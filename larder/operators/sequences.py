@@ -1,6 +1,6 @@
 """Pairs within groups, computed without sending a hot group to one task.
 
-``consecutive_pairs`` range-partitions rows by (group, order), so a group
+``consecutive_pairs`` cuts each group into hours, so a group
 holding a large share of rows is split over many tasks; each chunk pairs its
 own rows, and the pair across each chunk boundary is stitched from a small
 table of chunk ends.
@@ -22,6 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.functions.timecols import hour_start
 from larder.operators.sizing import BROADCAST_MAX_ROWS, broadcast_if_small, row_count_at_most
 from larder.session import materialize
 
@@ -31,9 +32,11 @@ PAIR_BLOCK_ITEMS = 512
 
 def consecutive_pairs(df: DataFrame, group: str, order: Sequence[str], value: str) -> DataFrame:
     """``group, prev_value, value`` for every row that has a predecessor in its
-    group under ``order`` (which must make rows unique within a group)."""
+    group under ``order``, which starts with a timestamp or a number of
+    seconds and must make rows unique within a group. Rows are paired within each hour, then across hours."""
     keyed = df.select(group, *order, *([] if value in order else [value]))
-    ranged = keyed.repartitionByRange(group, *order).withColumn("_chunk", F.spark_partition_id())
+    timed = dict(df.dtypes)[order[0]].startswith("timestamp")
+    ranged = keyed.withColumn("_chunk", hour_start(order[0]) if timed else F.floor(F.col(order[0]) / 3600))
     sort_keys = [F.col(c).asc() for c in order]
     w = Window.partitionBy(group, "_chunk").orderBy(*sort_keys)
     inside = (ranged.withColumn("prev_value", F.lag(value).over(w))

@@ -69,12 +69,18 @@ def daily_session_report_all_days_frame(activity: DataFrame, recipe: DataFrame)
                       F.col("recipe_name").alias("favorite_recipe"), "recipe_id")
 
 
+SESSION_SALTS = 32
+
+
 def daily_searches_before_view_frame(activity: DataFrame) -> DataFrame:
     events = distinct_events(activity).where(F.col("session_id").isNotNull())
     first_view = (events.where(F.col("event_type") == VIEW_RECIPE).groupBy("session_id")
                         .agg(F.min("event_timestamp").alias("first_view")))
     searches = events.where(F.col("event_type") == SEARCH).select("session_id", "event_timestamp")
-    before = (searches.join(first_view, "session_id")
+    # Each session's searches are spread over several join keys, as one session may hold a tenth of all rows.
+    salted = searches.withColumn("_salt", F.pmod(F.xxhash64("event_timestamp"), F.lit(SESSION_SALTS)).cast("int"))
+    repeated = first_view.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SESSION_SALTS - 1))))
+    before = (salted.join(repeated, ["session_id", "_salt"])
                       .where(F.col("event_timestamp") < F.col("first_view"))
                       .groupBy("session_id").agg(F.count("*").alias("n_before")))
     per_session = first_view.join(before, "session_id", "left") \

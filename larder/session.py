@@ -30,6 +30,8 @@ def build_session(app: str = "larder", master: str | None = None,
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        # Clickstream details may repeat a key.
+        "spark.sql.variant.allowDuplicateKeys": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -43,6 +45,13 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def _on_one_machine(path: str) -> bool:
+    """Whether a path lies in this machine's folder for temporary files."""
+    local = path.removeprefix("file:")
+    return "://" not in path.removeprefix("file://") and \
+        os.path.abspath(local).startswith(os.path.abspath(tempfile.gettempdir()) + os.sep)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
@@ -55,19 +64,17 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder for this job")
         root = tempfile.mkdtemp(prefix="larder-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+    elif not _is_local(spark) and _on_one_machine(root):
+        raise RuntimeError(f"{CHECKPOINT_CONF} names a temporary folder of one machine: {root}")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, uniquely named folder under the checkpoint root."""
+    """A fresh, unique path under the checkpoint root, for Spark to create on writing."""
     root = checkpoint_root(spark)
-    path = f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df, purpose: str):
