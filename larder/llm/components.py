@@ -26,7 +26,15 @@ def _hook(edges: DataFrame, larger_only: bool) -> DataFrame:
     else:
         moved = joined.select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(
             lowest.select("a", F.col("low").alias("b")))
-    return moved.where("a != b").distinct()
+    return moved.where("a != b")
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has one edge to a smaller node at most, and that one has none."""
+    ends = edges.select("a", F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        edges.select(F.col("b").alias("a"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    nodes = ends.groupBy("a").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return nodes.where("up > 1 or up = 1 and down = 1").count() == 0
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -42,11 +50,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     current = materialize(edges.where("a != b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
-    seen = None
-    while True:
-        # Edges are distinct, so count and combined hash tell whether a pass changed any.
-        state = current.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.hash("a", "b"))).first()
-        if state == seen:
-            return current.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        seen = state
-        current = materialize(_hook(_hook(current, True), False), "edges")
+    while not _are_stars(current):
+        current = materialize(_hook(_hook(current, True), False).distinct(), "edges")
+    return current.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -15,7 +15,7 @@ and only candidates whose bags overlap enough by exact count are linked.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,12 @@ SLOTS = BANDS * BAND_SLOTS
 # whose estimate is close enough to leave few pairs for the exact count.
 FINE_SLOTS = 1024
 
+# These texts meet in blocks of about this many, whatever the size of their band.
+BLOCK_TEXTS = 1_000
+_BLOCK_ROWS = 64
+_ROUGH_WORDS = 8
+_SLOTS_PER_WORD = 16
+
 _U = np.uint64
 
 
@@ -183,9 +189,61 @@ def _sketches_agree(a: str, b: str, similarity: float) -> Column:
                      SLOTS, similarity)
 
 
-def _fine_sketches_agree(a: str, b: str, similarity: float) -> Column:
-    return _may_link(F.aggregate(F.zip_with(a, b, _differing), F.lit(0), lambda total, n: total + n),
-                     FINE_SLOTS, similarity)
+def _count_differing(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """As ``_differing``, for arrays of sketch words."""
+    bits = x ^ y
+    bits |= bits >> _U(1)
+    bits |= bits >> _U(2)
+    return np.bitwise_count(bits & _U(0x1111111111111111)).astype(np.int32)
+
+
+def _pair_blocks(similarity: float) -> Callable[[pa.Table], pa.Table]:
+    """Compares the texts of one block of a band with those of another, or of the same one.
+
+    Pairs already in one group are left out, and a pair that meets in several
+    bands counts in the first of them.
+    """
+    def pair(rows: pa.Table) -> pa.Table:
+        def matrix(name: str) -> np.ndarray:
+            return rows[name].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
+
+        band, low, high = (rows[c][0].as_py() for c in ("band", "low", "high"))
+        ids, component, block = (rows[c].to_numpy() for c in ("id", "component", "block"))
+        bands, fine = matrix("bands"), matrix("fine").view(_U)
+        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        found = [np.empty((0, 2), np.int64)]
+        for start in range(0, len(left), _BLOCK_ROWS):
+            some = left[start:start + _BLOCK_ROWS]
+            rough = sum(_count_differing(fine[some, w][:, None], fine[right, w][None, :])
+                        for w in range(_ROUGH_WORDS))
+            at, other = np.nonzero(_may_link(rough, _ROUGH_WORDS * _SLOTS_PER_WORD, similarity)
+                                   & (component[some][:, None] != component[right][None, :]))
+            a, b = some[at], right[other]
+            if low == high:
+                a, b = a[ids[a] < ids[b]], b[ids[a] < ids[b]]
+            shared = bands[a] == bands[b]
+            first = bands[a, shared.argmax(axis=1)] == band
+            a, b = a[first], b[first]
+            alike = _may_link(_count_differing(fine[a], fine[b]).sum(axis=1), FINE_SLOTS, similarity)
+            found.append(np.sort(np.stack([ids[a[alike]], ids[b[alike]]], axis=1), axis=1))
+        pairs = np.concatenate(found)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+    return pair
+
+
+def _pairs_within_bands(unsettled: DataFrame, fine: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of texts that share a band but no group and whose long sketches agree.
+
+    A band is cut into blocks and every two blocks meet in a group of their
+    own, so a large band is spread over many tasks and only pairs that agree
+    are ever written.
+    """
+    blocks = F.ceil(F.col("members") / BLOCK_TEXTS).cast("int")
+    return unsettled.select(
+        "band", "id", "component", F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"),
+        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("partner")).join(fine, "id").withColumns(
+        {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}).groupBy(
+        "band", "low", "high").applyInArrow(_pair_blocks(similarity), "a long, b long")
 
 
 def _shared_bands(signed: DataFrame) -> DataFrame:
@@ -220,8 +278,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Every distinct text is compared once, however many copies it has. Within
     a band each text is first compared with the band's lead, so a band of n
     texts gives n - 1 pairs. Only texts of a band that are then still in
-    different groups meet one another, and of those only the pairs whose
-    sketches agree reach the exact comparison.
+    different groups meet one another, block by block, and of those only the
+    pairs whose sketches agree reach the exact comparison.
     """
     given = docs.select(F.col(id_col).cast("long").alias("id"),
                         F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -230,8 +288,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
             _sign, "id long, digest binary, bands array<long>, sketch array<long>"), "signatures")
     distinct = every.groupBy("digest").agg(F.min("id").alias("text_id"))
     membership = every.select("id", "digest").join(distinct, "digest")
-    signed = every.join(distinct, "digest").where("id = text_id and size(bands) > 0").select(
-        "id", "bands", "sketch").dropDuplicates(["id"])
+    signed = materialize(every.join(distinct, "digest").where("id = text_id and size(bands) > 0").select(
+        "id", "bands", "sketch").dropDuplicates(["id"]), "signed")
     shared = materialize(_shared_bands(signed), "leads")
 
     # The ids grow with the documents, so they are never broadcast.
@@ -244,22 +302,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     groups = connected_components(links)
 
     placed = shared.where("id != lead").join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-        "band", "id", "sketch", F.coalesce("component", "id").alias("component"))
+        "band", "id", F.coalesce("component", "id").alias("component"))
     apart = placed.groupBy("band").agg(
-        F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    unsettled = materialize(placed.join(apart.select("band"), "band"), "unsettled")
-    fine = materialize(texts.join(unsettled.select("id").distinct(), "id", "left_semi").select("id", "text").mapInArrow(
-        _sign_finely, "id long, bands array<long>, fine array<long>"), "fine")
-    unsettled = unsettled.join(fine, "id")
-    others = unsettled.select("band", *(F.col(c).alias(f"other_{c}")
-                                        for c in ("id", "sketch", "component", "bands", "fine")))
-    # A pair that meets in several bands counts in the first of them.
-    rest = unsettled.join(others, "band").where(
-        (F.col("id") < F.col("other_id")) & (F.col("component") != F.col("other_component"))
-        & _sketches_agree("sketch", "other_sketch", similarity)
-        & (F.get(F.array_intersect("bands", "other_bands"), F.lit(0)) == F.col("band"))
-        & _fine_sketches_agree("fine", "other_fine", similarity)).select(
-        F.col("id").alias("a"), F.col("other_id").alias("b"))
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.count("*").alias("members")).where("low < high").select("band", "members")
+    unsettled = materialize(placed.join(apart, "band"), "unsettled")
+    fine = texts.join(unsettled.select("id").distinct(), "id", "left_semi").select("id", "text").mapInArrow(
+        _sign_finely, "id long, bands array<long>, fine array<long>")
+    rest = _pairs_within_bands(unsettled, fine, similarity)
     late = _links(rest, texts, similarity)
     if not late.isEmpty():
         groups = connected_components(groups.toDF("a", "b").unionByName(late))
