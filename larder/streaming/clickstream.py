@@ -10,10 +10,11 @@ tables exactly as one clean run would:
 * new distinct events (malformed rows count, with a NULL type, as the
   reports expect; the clean table view leaves out events seen only in
   malformed rows) are those of the batch not already written by an
-  earlier batch for the same days (an anti-join against the touched day
-  partitions only); they land in ``event_day=<d>/ingest_batch=<id>``, replaced
-  on a re-run. Copies of an event that arrive batches or days apart are kept
-  once, with the ``received_at`` of the copy that arrived first;
+  earlier batch for the same days (a join with the touched day partitions
+  only); they land in ``event_day=<d>/ingest_batch=<id>``, replaced on a
+  re-run. Copies of an event may arrive batches or days apart and in any
+  order. A later copy is written only if it lowers the event's earliest
+  ``received_at`` or is its first well-formed one, and readers merge the two;
 * per-day outputs (event counts, hourly recipe views, the daily session
   report) are recomputed for the days a batch touched and replace those day
   partitions. A day that no longer qualifies keeps a tombstone row that
@@ -28,7 +29,6 @@ tables exactly as one clean run would:
 from __future__ import annotations
 
 import logging
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -97,7 +97,7 @@ class ClickstreamPipeline:
                                                   "event_timestamp timestamp_ntz, event_day date, "
                                                   "event_type string, recipe_id string, "
                                                   "first_received_at timestamp_ntz")
-        return df.select(*cols)
+        return df.groupBy(*cols[:-1]).agg(F.min("first_received_at").alias("first_received_at"))
 
     def clean_events(self) -> DataFrame:
         """Distinct typed events of well-formed rows: the ingest output."""
@@ -170,16 +170,21 @@ class ClickstreamPipeline:
             prior = self._read("events")
             if prior is not None and days:
                 earlier = (prior.where(F.col("event_day").isin(days) & (F.col("ingest_batch") < batch_id))
-                                .select(*EVENT_KEY))
-                new = events.join(earlier, _null_safe_key(events, earlier, EVENT_KEY), "left_anti")
+                                .groupBy(*EVENT_KEY).agg(F.min("first_received_at").alias("_received"),
+                                                         F.lit(True).alias("_seen")))
+                received, known = F.col("first_received_at"), F.col("_received")
+                new = (events.join(earlier, _null_safe_key(events, earlier, EVENT_KEY), "left")
+                             .where(F.col("_seen").isNull() | (received < known)
+                                    | (known.isNull() & received.isNotNull()))
+                             .select(*(events[c] for c in events.columns), F.col("_seen").isNull().alias("is_new")))
             else:
-                new = events
+                new = events.withColumn("is_new", F.lit(True))
             _replace_partitions(new.withColumn("ingest_batch", F.lit(batch_id)), self.path("events"),
                                 ["event_day", "ingest_batch"])
         finally:
             events.unpersist()
         table = self._read("events")
-        fresh = table.where(F.col("ingest_batch") == batch_id) if table is not None else None
+        fresh = table.where((F.col("ingest_batch") == batch_id) & F.col("is_new")) if table is not None else None
         new_days = [] if fresh is None else [r[0] for r in fresh.select("event_day").distinct().collect()]
         return fresh, new_days
 
@@ -323,13 +328,3 @@ def split_by_arrival(df: DataFrame, column: str, pieces: int) -> list[DataFrame]
         out.append(df.where(cond))
         lo = hi
     return out
-
-
-def write_batches(parts: list[DataFrame], folder: str) -> list[str]:
-    """Write each slice as its own set of files, oldest first; returns the paths."""
-    paths = []
-    for i, part in enumerate(parts):
-        p = os.path.join(folder, f"arrival={i:05d}")
-        part.coalesce(1).write.mode("overwrite").parquet(p)
-        paths.append(p)
-    return paths

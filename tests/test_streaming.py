@@ -65,3 +65,28 @@ def test_rerun_of_a_batch_changes_nothing(spark):
     want = session_stats(distinct_events(raw)).where(F.col("session_id").isNotNull()) \
         .select("session_id", "start_ts", "end_ts", "n_events", "n_searches", "n_views")
     assert same(got, want)
+
+
+def test_any_arrival_order_gives_the_batch_table(spark):
+    raw = read_table(spark, os.path.join(data_root(), "odd"), "website_activity")
+    pipeline = ClickstreamPipeline(spark, f"{tempfile.mkdtemp(prefix='reversed-')}/tables", outputs=("counts", "sessions"))
+    for i, part in enumerate(reversed(split_by_arrival(raw, "received_at", 3))):
+        pipeline.process_batch(part, i)
+    assert same(pipeline.clean_events(), clean_events_frame(raw))
+    assert same(pipeline.daily_event_counts(), daily_event_type_counts_frame(raw).drop("n_sessions"))
+    want = session_stats(distinct_events(raw)).where(F.col("session_id").isNotNull()) \
+        .select("session_id", "start_ts", "end_ts", "n_events", "n_searches", "n_views")
+    assert same(pipeline.session_summary().drop("last_received_at"), want)
+
+
+def test_good_copy_after_a_truncated_one_is_kept(spark):
+    # Made-up events: the first copy is cut short on purpose, the others are whole.
+    pipeline = ClickstreamPipeline(spark, f"{tempfile.mkdtemp(prefix='late-good-')}/tables", outputs=("counts",))
+    copies = [('{"page":', 1), ('{"page":"home"}', 5), ('{"page":"home"}', 2)]
+    for i, (details, hour) in enumerate(copies):
+        batch = spark.createDataFrame([(1, "s", details)], "event_id long, session_id string, event_details string")
+        pipeline.process_batch(batch.select(
+            "event_id", "session_id", F.lit("2026-03-01 00:30:00").cast("timestamp_ntz").alias("event_timestamp"),
+            "event_details", F.lit(f"2026-03-01 0{hour}:00:00").cast("timestamp_ntz").alias("received_at")), i)
+    assert [r.first_received_at.hour for r in pipeline.clean_events().collect()] == [2]
+    assert [r.n_events for r in pipeline.daily_event_counts().collect()] == [1]
