@@ -27,22 +27,38 @@ def _nearest_centre(centres: list[tuple[float, float]]) -> Column:
     return F.array_min(F.array(*options))
 
 
-def _farthest_point(points: DataFrame, centres: list[tuple[float, float]]) -> tuple[float, float]:
-    """The point farthest from its nearest centre (ties to lower lat, long)."""
+def _farthest_point(points: DataFrame, centres: list[tuple[float, float]], skip: int = 0) -> tuple[float, float]:
+    """The point farthest from its nearest centre (ties to lower lat, long).
+
+    Without centres it is the heaviest point after the ``skip`` heaviest.
+    """
     if centres:
         far = points.withColumn("_d", _nearest_centre(centres)["d"])
         order = [F.col("_d").desc(), F.col("lat").asc(), F.col("long").asc()]
     else:
         far = points
         order = [F.col("w").desc(), F.col("lat").asc(), F.col("long").asc()]
-    row = far.orderBy(*order).select("lat", "long").first()
+    row = far.orderBy(*order).select("lat", "long").offset(0 if centres else skip).first()
     return float(row[0]), float(row[1])
 
 
-def place_hubs(points: DataFrame, k: int = 10, max_iter: int = 200, tol_deg: float = 1e-9) -> DataFrame:
+def _seeds(points: DataFrame, k: int, skip: int) -> list[tuple[float, float]]:
+    centres: list[tuple[float, float]] = []
+    for _ in range(k):
+        centres.append(_farthest_point(points, centres, skip))
+    return centres
+
+
+def place_hubs(points: DataFrame, k: int = 10, tol_deg: float = 1e-9) -> DataFrame:
     """``hub_id, lat, long, n_points, cost_km`` for ``k`` hubs over ``points``
     (columns ``lat, long``, NULLs ignored). Seeds are spread farthest-first from
-    the heaviest location; an emptied hub is re-seeded at the farthest point."""
+    the heaviest location; an emptied hub is re-seeded at the farthest point.
+
+    The result is always settled: means of latitude and longitude need not
+    converge under great-circle distance, so if hubs come back to places they
+    have left, the search starts again from the next heaviest location. Should
+    every start end in such a cycle, that is an error.
+    """
     spark = points.sparkSession
     pts = materialize(points.where(F.col("lat").isNotNull() & F.col("long").isNotNull())
                             .groupBy("lat", "long").agg(F.count("*").alias("w")), "hub-points")
@@ -50,10 +66,9 @@ def place_hubs(points: DataFrame, k: int = 10, max_iter: int = 200, tol_deg: flo
     k = min(k, n_locations)
     if k == 0:
         return spark.createDataFrame([], "hub_id int, lat double, long double, n_points long, cost_km double")
-    centres: list[tuple[float, float]] = []
-    for _ in range(k):
-        centres.append(_farthest_point(pts, centres))
-    for it in range(max_iter):
+    start = 0
+    centres, visited = _seeds(pts, k, start), set()
+    while True:
         assigned = pts.withColumn("_n", _nearest_centre(centres))
         stats = {r["hub"]: r for r in assigned.groupBy(F.col("_n.hub").alias("hub")).agg(
             (F.sum(F.col("lat") * F.col("w")) / F.sum("w")).alias("lat"),
@@ -75,9 +90,17 @@ def place_hubs(points: DataFrame, k: int = 10, max_iter: int = 200, tol_deg: flo
                     kept.append(new[i])
             moved = float("inf")
         centres = new
-        log.info("hub placement: iteration %d moved %.3g degrees", it + 1, moved)
+        log.info("hub placement: moved %.3g degrees", moved)
         if moved <= tol_deg:
             break
+        places = tuple((round(la, 9), round(lo, 9)) for la, lo in centres)
+        if places in visited:
+            start += 1
+            if start == n_locations:
+                raise RuntimeError(f"no settled placement of {k} hubs was found from any location")
+            centres, visited = _seeds(pts, k, start), set()
+        else:
+            visited.add(places)
     final = pts.withColumn("_n", _nearest_centre(centres))
     out = final.groupBy(F.col("_n.hub").alias("hub_id")).agg(
         (F.sum(F.col("lat") * F.col("w")) / F.sum("w")).alias("lat"),
