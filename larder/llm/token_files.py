@@ -20,15 +20,18 @@ allows, else 32-bit. The dictionary lies in a table of its own.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import cache
 from itertools import groupby, islice
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -37,6 +40,9 @@ from pyspark.sql import functions as F
 from larder.llm.sampling import about
 from larder.session import new_work_dir
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 END_ID = 2
 DICTIONARY_BYTES = 64 << 10
 # The dictionary is trained on the first ids of about this many documents.
@@ -45,6 +51,7 @@ DICTIONARY_DOC_BYTES = 4 << 10
 
 PACK_BYTES = 1 << 20
 _CACHED_WORDS = 400_000
+_PIECES_AT_ONCE = 500
 
 PACK_SCHEMA = ("part int, number int, dictionary string, doc_ids array<long>, tokens array<long>, "
                "ends array<long>, frames binary, n_tokens long")
@@ -56,6 +63,28 @@ def _encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
+def _without_latest(cache: dict[str, bytes]) -> dict[str, bytes]:
+    """``cache`` within its bound; what was met first is mostly the frequent part."""
+    return dict(islice(cache.items(), _CACHED_WORDS // 2)) if len(cache) > _CACHED_WORDS else cache
+
+
+def _piece_pattern(tokenizer: Tokenizer) -> str | None:
+    """Pattern of the pieces that ``tokenizer`` encodes one by one.
+
+    None unless it lower-cases composed text, cuts it by one pattern and turns
+    the pieces into bytes, which is what PieceEncoder relies on.
+    """
+    match json.loads(tokenizer.to_str()):
+        case {"normalizer": {"type": "Sequence", "normalizers": [
+                  {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+                  {"type": "Lowercase"}]},
+              "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+                  {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+                  {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}]}}:
+            return pattern
+    return None
+
+
 class Encoder:
     """Encodes texts word by word and remembers the ids of words it has met.
 
@@ -73,25 +102,73 @@ class Encoder:
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(special) or r"(?!)")
         self.words: dict[str, bytes] = {}
+        pattern = _piece_pattern(self.tokenizer)
+        self.pieces = PieceEncoder(self.tokenizer, pattern, self.dtype) if pattern else None
 
     def _bytes(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, self.dtype).tobytes() for e in found]
 
+    def _learn(self, new: set[str]) -> None:
+        plain = [w for w in new if w.split() == [w]] if self.pieces else []
+        if plain:
+            self.words.update(zip(plain, self.pieces.encode(plain), strict=True))
+        other = list(new.difference(plain))
+        self.words.update(zip(other, self._bytes(other)))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Serialized ids of each text, with the id that ends a document."""
         end = np.array([END_ID], self.dtype).tobytes()
         split = [None if self.special.search(t) else t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.words) > _CACHED_WORDS:
-            # The words met first are mostly the frequent ones.
-            self.words = dict(islice(self.words.items(), _CACHED_WORDS // 2))
-        new = list({w for words in split if words is not None for w in words} - self.words.keys())
-        self.words.update(zip(new, self._bytes(new)))
+        self.words = _without_latest(self.words)
+        self._learn(set().union(*filter(None, split)).difference(self.words))
         known = self.words.__getitem__
         return [(self._bytes([t])[0] if words is None else b"".join(map(known, words))) + end
                 for t, words in zip(texts, split)]
 
 
+class PieceEncoder:
+    """Encodes words by the pieces that a vocabulary cuts them into.
+
+    A word and the punctuation after it are pieces of their own, so pieces
+    recur more often than words do. New ones are encoded many at a time,
+    without the normalizer, which takes most of the time of a short text.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, pattern: str, dtype: np.dtype) -> None:
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        self.normalizer, self.dtype = tokenizer.normalizer, dtype
+        self.pattern = regex.compile(f"{pattern}| ")
+        self.tokenizer = Tokenizer(tokenizer.model)
+        self.tokenizer.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.Split(" ", "removed"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.known: dict[str, bytes] = {}
+
+    def _learn(self, new: list[str]) -> None:
+        for start in range(0, len(new), _PIECES_AT_ONCE):
+            pieces = new[start:start + _PIECES_AT_ONCE]
+            found = self.tokenizer.encode(" ".join(pieces), add_special_tokens=False)
+            ids = np.array(found.ids, self.dtype).tobytes()
+            ends = np.searchsorted(found.word_ids, np.arange(len(pieces) + 1)) * self.dtype.itemsize
+            self.known.update((p, ids[a:b]) for p, a, b in zip(pieces, ends.tolist(), ends[1:].tolist()))
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        """Serialized ids of each word; words hold no white space and aren't empty."""
+        other = iter(self.normalizer.normalize_str(" ".join(w for w in words if not w.isascii())).split(" "))
+        pieces = self.pattern.findall(" ".join(w.lower() if w.isascii() else next(other) for w in words))
+        self.known = _without_latest(self.known)
+        self._learn(list(set(pieces).difference(self.known, " ")))
+        encoded, word = [], b""
+        for piece in pieces:
+            if piece == " ":
+                encoded.append(word)
+                word = b""
+            else:
+                word += self.known[piece]
+        return [*encoded, word]
+
+
 def train_dictionary(docs: DataFrame, tokenizer_path: str) -> bytes:
     """A zstandard dictionary for the ids of ``docs``; empty if there are too few to learn from."""
     def samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
