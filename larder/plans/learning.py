@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,13 +14,10 @@ from larder.session import materialize
 from larder.sources import read_table
 
 RECOMMENDATIONS = 10
-ALS_RANK = 16
-ALS_ITERATIONS = 10
-ALS_REG = 0.05
-ALS_ALPHA = 20.0
 FORECAST_DAYS = 7
-LEVEL_DAYS = 28
-SEASON_DAYS = 56
+# After so many days, a day counts half as much for the level and for the weekday pattern.
+LEVEL_HALF_LIFE = 14.0
+SEASON_HALF_LIFE = 56.0
 # Pseudo-observations pulling each weekday factor toward 1.
 WEEKDAY_SHRINK = 4.0
 POPULAR_SHARE = 0.01
@@ -29,18 +25,17 @@ POPULAR_SHARE = 0.01
 MIN_SHARED_SESSIONS = 5
 
 
-def dense_ids(keys: DataFrame, key: str, name: str) -> DataFrame:
-    """Give each distinct ``key`` a dense integer id, without a global sort:
-    partition sizes are counted, and each row adds its partition's offset to
-    its position within the partition."""
-    distinct = keys.select(key).distinct()
-    with_pos = distinct.select(key, F.spark_partition_id().alias("_p"),
-                               F.monotonically_increasing_id().alias("_m"))
-    with_pos = materialize(with_pos, "dense-ids")
+def numbered(ordered: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a sorted DataFrame from 1, without bringing them into
+    one task: each row adds the sizes of the partitions before its own to its
+    position within the partition."""
+    with_pos = materialize(ordered.select("*", F.spark_partition_id().alias("_p"),
+                                          F.monotonically_increasing_id().alias("_m")), "numbered")
     sizes = with_pos.groupBy("_p").agg(F.count("*").alias("_n"), F.min("_m").alias("_m0"))
     offsets = sizes.select("_p", "_m0", (F.sum("_n").over(Window.orderBy("_p")) - F.col("_n")).alias("_off"))
     return (with_pos.join(F.broadcast(offsets), "_p")
-                    .select(key, (F.col("_off") + F.col("_m") - F.col("_m0")).cast("int").alias(name)))
+                    .withColumn(name, F.col("_off") + F.col("_m") - F.col("_m0") + 1)
+                    .drop("_p", "_m", "_m0", "_off"))
 
 
 def session_recipe_views(activity: DataFrame, recipe: DataFrame) -> DataFrame:
@@ -52,26 +47,55 @@ def session_recipe_views(activity: DataFrame, recipe: DataFrame) -> DataFrame:
                 .agg(F.count("*").alias("views"))
 
 
-def fit_recommender(feedback: DataFrame, seed: int = 7):
-    """Implicit-feedback ALS over ``session_id, recipe_id, views``; returns the
-    model and the id maps."""
-    sessions = dense_ids(feedback, "session_id", "user")
-    recipes = dense_ids(feedback, "recipe_id", "item")
-    data = feedback.join(sessions, "session_id").join(broadcast_if_small(recipes), "recipe_id") \
-                   .select("user", "item", F.col("views").cast("float").alias("rating"))
-    als = ALS(rank=ALS_RANK, maxIter=ALS_ITERATIONS, regParam=ALS_REG, alpha=ALS_ALPHA, implicitPrefs=True,
-              userCol="user", itemCol="item", ratingCol="rating", coldStartStrategy="drop", seed=seed,
-              nonnegative=True)
-    return als.fit(data), sessions, recipes
-
-
 def recommend_for_sessions(feedback: DataFrame, n: int = RECOMMENDATIONS) -> DataFrame:
-    """``session_id, rank, recipe_id, score``: n catalogue recipes per session."""
-    model, sessions, recipes = fit_recommender(feedback)
-    recs = model.recommendForAllUsers(n).select("user", F.posexplode("recommendations").alias("pos", "r"))
-    return (recs.join(sessions, "user").join(broadcast_if_small(recipes), F.col("r.item") == F.col("item"))
-                .select("session_id", (F.col("pos") + 1).cast("int").alias("rank"), "recipe_id",
-                        F.col("r.rating").cast("double").alias("score")))
+    """``session_id, rank, recipe_id, score``: the ``n`` best recipes per session
+    among those that it has not viewed.
+
+    A recipe's score is the sum of its similarities to the session's recipes.
+    Recipes viewed by the most sessions, with score 0, fill up the list; a
+    session gets fewer than ``n`` only if fewer recipes are left to it. Rows
+    formed grow with the views: each viewed recipe brings ``n`` similar ones
+    and one popular one, and each session ``n`` popular ones.
+    """
+    viewed = distinct_members(feedback, "session_id", "recipe_id")
+    similar = recipe_neighbours(viewed, n, MIN_SHARED_SESSIONS)
+    from_similar = viewed.join(broadcast_if_small(similar), "recipe_id").select(
+        "session_id", F.col("similar_recipe_id").alias("recipe_id"), F.col("cosine").alias("score"),
+        F.lit(None).cast("long").alias("place"))
+
+    sessions = viewed.groupBy("recipe_id").agg(F.count("*").alias("_sessions"))
+    places = numbered(sessions.orderBy(F.col("_sessions").desc(), "recipe_id"), "place").select("recipe_id", "place")
+    # Of the first n + v popular recipes, a session that viewed v has not viewed n at least.
+    wanted = viewed.groupBy("session_id").agg(F.count("*").alias("_v")).select(
+        "session_id", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_v") + n)).alias("place"))
+    popular = wanted.join(broadcast_if_small(places), "place").select(
+        "session_id", "recipe_id", F.lit(0.0).alias("score"), "place")
+
+    scored = from_similar.unionByName(popular).groupBy("session_id", "recipe_id").agg(
+        F.sum("score").alias("score"), F.min("place").alias("place"))
+    unseen = scored.join(viewed, ["session_id", "recipe_id"], "left_anti")
+    # Sums of doubles may differ in their last digits from run to run.
+    order = [F.round("score", 9).desc(), F.col("place").asc_nulls_last(), F.col("recipe_id").asc()]
+    return top_n_per_group(unseen, ["session_id"], order, n, "rank").select(
+        "session_id", F.col("rank").cast("int"), "recipe_id", "score")
+
+
+def recipe_neighbours(members: DataFrame, n: int, min_shared: int) -> DataFrame:
+    """``recipe_id, rank, similar_recipe_id, n_shared_sessions, cosine`` over
+    distinct ``(session_id, recipe_id)`` members; see :func:`similar_recipes`."""
+    pairs = pairs_from_members(members, "session_id", "recipe_id", min_shared)
+    # Each pair once in both directions, from a single pass over the pair count.
+    directions = F.explode(F.array(F.struct(F.col("item_a").alias("r"), F.col("item_b").alias("s")),
+                                   F.struct(F.col("item_b").alias("r"), F.col("item_a").alias("s"))))
+    both = pairs.select(directions.alias("_d"), "n_sessions").select(
+        F.col("_d.r").alias("recipe_id"), F.col("_d.s").alias("similar_recipe_id"), "n_sessions")
+    support = broadcast_if_small(members.groupBy("recipe_id").agg(F.count("*").alias("n_a")))
+    other = support.select(F.col("recipe_id").alias("similar_recipe_id"), F.col("n_a").alias("n_b"))
+    scored = both.join(support, "recipe_id").join(other, "similar_recipe_id").select(
+        "recipe_id", "similar_recipe_id", F.col("n_sessions").alias("n_shared_sessions"),
+        (F.col("n_sessions") / F.sqrt(F.col("n_a").cast("double") * F.col("n_b"))).alias("cosine"))
+    order = [F.col("cosine").desc(), F.col("n_shared_sessions").desc(), F.col("similar_recipe_id").asc()]
+    return top_n_per_group(scored, ["recipe_id"], order, n, "rank")
 
 
 def similar_recipes(activity: DataFrame, recipe: DataFrame, n: int = RECOMMENDATIONS,
@@ -90,20 +114,7 @@ def similar_recipes(activity: DataFrame, recipe: DataFrame, n: int = RECOMMENDAT
         (F.col("event_type") == VIEW_RECIPE) & F.col("recipe_id").isNotNull() & F.col("session_id").isNotNull())
     catalogue = broadcast_if_small(recipe.select("recipe_id"))
     members = distinct_members(views.join(catalogue, "recipe_id", "left_semi"), "session_id", "recipe_id")
-    pairs = pairs_from_members(members, "session_id", "recipe_id", min_shared)
-    # Each pair once in both directions, from a single pass over the pair count.
-    directions = F.explode(F.array(F.struct(F.col("item_a").alias("r"), F.col("item_b").alias("s")),
-                                   F.struct(F.col("item_b").alias("r"), F.col("item_a").alias("s"))))
-    both = pairs.select(directions.alias("_d"), "n_sessions").select(
-        F.col("_d.r").alias("recipe_id"), F.col("_d.s").alias("similar_recipe_id"), "n_sessions")
-    support = broadcast_if_small(members.groupBy("recipe_id").agg(F.count("*").alias("n_a")))
-    other = support.select(F.col("recipe_id").alias("similar_recipe_id"), F.col("n_a").alias("n_b"))
-    scored = both.join(support, "recipe_id").join(other, "similar_recipe_id").select(
-        "recipe_id", "similar_recipe_id", F.col("n_sessions").alias("n_shared_sessions"),
-        (F.col("n_sessions") / F.sqrt(F.col("n_a").cast("double") * F.col("n_b"))).alias("cosine"))
-    top = top_n_per_group(scored, ["recipe_id"],
-                          [F.col("cosine").desc(), F.col("n_shared_sessions").desc(),
-                           F.col("similar_recipe_id").asc()], n, "rank")
+    top = recipe_neighbours(members, n, min_shared)
     names = broadcast_if_small(recipe.select(F.col("recipe_id").alias("similar_recipe_id"),
                                              F.col("recipe_name").alias("similar_recipe_name")))
     return top.join(names, "similar_recipe_id", "left").select(
@@ -148,18 +159,20 @@ def forecast_views(series: DataFrame, horizon: int = FORECAST_DAYS) -> DataFrame
     """Forecast ``recipe_id, forecast_day, predicted_views`` for the ``horizon``
     days after the series ends.
 
-    The level is the mean daily views of the last four weeks. It is scaled by
-    a weekday factor (that weekday's mean over the last eight weeks relative
-    to their overall mean) shrunk toward 1 by a few pseudo-weeks, so a weekday
+    The level is the mean of all daily views, in which recent days weigh most.
+    It is scaled by a weekday factor (that weekday's weighted mean relative to
+    that of all days) shrunk toward 1 by a few pseudo-weeks, so a weekday
     pattern counts only as far as the history supports it.
     """
     last = series.select(F.max("event_day")).scalar()
-    recent = series.where(F.col("event_day") > F.date_sub(last, LEVEL_DAYS))
-    season = series.where(F.col("event_day") > F.date_sub(last, SEASON_DAYS))
-    level = recent.groupBy("recipe_id").agg(F.avg("n_views").alias("level"))
-    overall = season.groupBy("recipe_id").agg(F.avg("n_views").alias("overall"))
-    dow = season.groupBy("recipe_id", F.dayofweek("event_day").alias("dow")).agg(
-        F.avg("n_views").alias("dow_mean"), F.count("*").alias("dow_n"))
+    age = F.datediff(last, "event_day")
+    aged = series.select("recipe_id", "event_day", "n_views", F.pow(F.lit(0.5), age / LEVEL_HALF_LIFE).alias("_l"),
+                         F.pow(F.lit(0.5), age / SEASON_HALF_LIFE).alias("_s"))
+    by_level = F.try_divide(F.sum(F.col("_l") * F.col("n_views")), F.sum("_l"))
+    by_season = F.try_divide(F.sum(F.col("_s") * F.col("n_views")), F.sum("_s"))
+    overall = aged.groupBy("recipe_id").agg(by_level.alias("level"), by_season.alias("overall"))
+    dow = aged.groupBy("recipe_id", F.dayofweek("event_day").alias("dow")).agg(
+        by_season.alias("dow_mean"), F.sum("_s").alias("dow_n"))
     days = series.select("recipe_id").distinct().select(
         "recipe_id", F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, horizon))).alias("forecast_day"))
     raw_factor = F.col("dow_mean") / F.col("overall")
@@ -167,14 +180,13 @@ def forecast_views(series: DataFrame, horizon: int = FORECAST_DAYS) -> DataFrame
                     (F.col("dow_n") * raw_factor + F.lit(WEEKDAY_SHRINK)) / (F.col("dow_n") + F.lit(WEEKDAY_SHRINK)))
     return (days.withColumn("dow", F.dayofweek("forecast_day"))
                 .join(dow, ["recipe_id", "dow"], "left").join(overall, "recipe_id", "left")
-                .join(level, "recipe_id", "left")
                 .select("recipe_id", "forecast_day",
                         (F.coalesce("level", F.lit(0.0)) * F.coalesce(factor, F.lit(1.0))).alias("predicted_views")))
 
 
 def recipe_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ten recommended catalogue recipes per session, learned with implicit ALS
-    from which sessions viewed which recipes."""
+    """Ten catalogue recipes per session that it has not viewed, learned from
+    which sessions viewed which recipes."""
     feedback = session_recipe_views(read_table(spark, base_dir, "website_activity"),
                                     read_table(spark, base_dir, "recipe"))
     return recommend_for_sessions(feedback)
@@ -194,8 +206,6 @@ def daily_views_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecast_views(history)
 
 
-
-
 def recipe_similar_recipes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per catalogue recipe, the ten recipes most often viewed alongside it:
     the per-recipe side of the recommendations, for 'similar dishes' lists."""

@@ -100,10 +100,29 @@ def test_recommendations_beat_chance_on_held_out_views(spark):
     n_held = held.count()
     n_items = feedback.select("recipe_id").distinct().count()
     chance = n_held * 10 / n_items
-    assert recs.groupBy("session_id").count().where("count <> 10").count() == 0
+    left = train.groupBy("session_id").agg((F.lit(train.select("recipe_id").distinct().count()) - F.count("*")).alias("left"))
+    got = left.join(recs.groupBy("session_id").count(), "session_id", "left").fillna(0, ["count"])
+    assert got.where("count <> least(10, left)").count() == 0
+    assert recs.join(train, ["session_id", "recipe_id"]).count() == 0
     assert hits > 3 * chance
 
 
+def test_recommendations_of_a_small_catalogue(spark):
+    # "b" was viewed with "a" by five sessions, "c" by the most sessions; "all" has nothing left to view.
+    rows = [(f"s{i}", r) for i in range(5) for r in "ab"] + [(f"t{i}", "c") for i in range(9)] + [("new", "a")]
+    rows += [("all", r) for r in "abc"] + [(None, "a"), ("new", "a")]
+    recs = recommend_for_sessions(spark.createDataFrame(rows, "session_id string, recipe_id string")).collect()
+    by_session = {s: [r.recipe_id for r in sorted(recs, key=lambda r: r["rank"]) if r.session_id == s]
+                  for s in ("new", "s0", "t0", "all")}
+    assert by_session == {"new": ["b", "c"], "s0": ["c"], "t0": ["a", "b"], "all": []}
+
+
+def test_old_views_still_count_in_the_forecast(spark):
+    rows = [("r", dt.date(2024, 1, 1) + dt.timedelta(days=i), 100 if i < 30 else 0) for i in range(120)]
+    got = forecast_views(spark.createDataFrame(rows, "recipe_id string, event_day date, n_views long")).collect()
+    assert len(got) == 7 and all(0 < r.predicted_views < 10 for r in got)
+
+
 def test_forecast_beats_last_value_on_held_out_week(spark):
     series = daily_views(read_table(spark, base("sf0.1"), "website_activity"))
     series = series.join(popular_recipes(series), "recipe_id", "left_semi").cache()
