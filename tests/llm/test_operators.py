@@ -170,6 +170,18 @@ def test_mixture_meets_targets(spark, odd):
     assert mixing.mix_sources(odd.limit(0)).count() == 0
 
 
+def test_words_encoded_by_pieces_equal_whole_texts():
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder = token_files.Encoder(vocabulary)
+    assert encoder.pieces is not None
+    # Odd texts made up for the test: white space of all kinds, marks, contractions, a special token's marker.
+    texts = ["", " ", "a  b\tc\x85d\x1ce f", "\u0130stanbul \u0391\u03a3 E\u0301 it's IT'S 'S' x's3 \u00bd\u00b29 \u0301x\n\n",
+             "<|endoftext|> x", "\u65e5\u672c\u8a9e\u3002\u3002 (word),%%% Word", "\u200bzero\ufeff", "\x00a\x01"]
+    for _ in range(2):
+        got = [np.frombuffer(ids, encoder.dtype).tolist() for ids in encoder.encode(texts)]
+        assert got == [[*encoder.tokenizer.encode(t, add_special_tokens=False).ids, token_files.END_ID] for t in texts]
+
+
 def test_token_files_round_trip(spark, odd, tmp_path):
     from tokenizers import Tokenizer
 
