@@ -10,6 +10,7 @@ from larder.operators.clickstream import distinct_events
 from larder.plans.approx import (approx_daily_distinct_sessions_frame, approx_distinct_search_terms_frame,
                                  approx_session_length_percentiles_frame, approx_top_recipes_frame)
 from larder.plans.clickstream import top_search_terms_daily_frame
+from larder.plans.locations import approx_nearest_supplier, nearest_supplier
 from larder.sources import read_table
 from tests.conftest import data_root
 
@@ -65,3 +66,16 @@ def test_heavy_hitters(spark):
     got = {r.recipe_id: r.est_views for r in approx_top_recipes_frame(raw).collect()}
     assert {k for k, v in exact.items() if v >= 0.01 * total} <= set(got)
     assert all(exact[k] >= 0.005 * total and exact[k] <= v <= exact[k] + 0.005 * total for k, v in got.items())
+
+
+def test_approximate_nearest_supplier_is_close_to_the_nearest(spark):
+    base = os.path.join(data_root(), "sf0.01")
+    exact = nearest_supplier(spark, base).toPandas().set_index("customer_id")
+    got = approx_nearest_supplier(spark, base).toPandas().set_index("customer_id")
+    assert len(got) == len(exact) > 0 and set(got.index) == set(exact.index)
+    nearest, found = exact.distance_in_km, got.distance_in_km.reindex(exact.index)
+    # A city without coordinates has no distance in either report.
+    assert (nearest.isna() == found.isna()).all()
+    nearest, found = nearest.dropna(), found.dropna()
+    slack = (nearest * 0.01).clip(lower=1.0)
+    assert (found >= nearest - 1e-6).all() and (found <= nearest + slack + 1e-6).all()
