@@ -30,16 +30,19 @@ BASE_PHRASES = {
     "all rights reserved": ("reserved", "reserved"),
 }
 
-# Licenses: label, keyword, the short identifier and the name as words.
+# Licenses: label, keyword, the short identifier and the name as words. Every
+# spelling of the name holds the keyword, since texts without it are not searched.
 LICENSES = [
     ("apache-1.1", "apache", "apache 1 1", r"apache (?:software )?license (?:version |v)?1 1"),
     ("apache-2.0", "apache", "apache 2 0", r"apache (?:software )?license (?:version |v)?2(?: 0)?"),
-    ("mit", "mit", "mit", r"mit license|mit licence|expat license"),
+    ("mit", "mit", "mit", r"mit license|mit licence"),
+    ("mit", "expat", "mit", r"expat license"),
     ("mit-0", "mit", "mit 0", r"mit no attribution(?: license)?"),
     ("bsd-2-clause", "bsd", "bsd 2 clause", r"(?:simplified|2 clause|two clause|freebsd) bsd license|bsd 2 clause license"),
     ("bsd-3-clause", "bsd", "bsd 3 clause", r"(?:new|revised|modified|3 clause|three clause) bsd license|bsd 3 clause license"),
     ("bsd-4-clause", "bsd", "bsd 4 clause", r"(?:original|4 clause|four clause) bsd license|bsd 4 clause license"),
-    ("0bsd", "0bsd", "0bsd", r"0bsd license|zero clause bsd(?: license)?"),
+    ("0bsd", "0bsd", "0bsd", r"0bsd license"),
+    ("0bsd", "zero", "0bsd", r"zero clause bsd(?: license)?"),
     ("gpl-1.0", "general", "gpl 1 0", r"(?:gnu )?general public license (?:version |v)1(?: 0)?"),
     ("gpl-2.0", "general", "gpl 2 0", r"(?:gnu )?general public license (?:version |v)2(?: 0)?"),
     ("gpl-3.0", "general", "gpl 3 0", r"(?:gnu )?general public license (?:version |v)3(?: 0)?"),
@@ -60,7 +63,8 @@ LICENSES = [
     ("eupl-1.2", "european", "eupl 1 2", r"european union public licen[cs]e(?: (?:version |v)?1 2)?"),
     ("isc", "isc", "isc", r"isc license"),
     ("zlib", "zlib", "zlib", r"zlib(?: libpng)? license"),
-    ("libpng-2.0", "libpng", "libpng 2 0", r"png reference library license|libpng license"),
+    ("libpng-2.0", "libpng", "libpng 2 0", r"libpng license"),
+    ("libpng-2.0", "png", "libpng 2 0", r"png reference library license"),
     ("bsl-1.0", "boost", "bsl 1 0", r"boost software license(?: (?:version |v)?1 0)?"),
     ("busl-1.1", "business", "busl 1 1", r"business source license(?: (?:version |v)?1 1)?"),
     ("artistic-1.0", "artistic", "artistic 1 0", r"artistic license (?:version |v)?1(?: 0)?"),
@@ -76,15 +80,18 @@ LICENSES = [
     ("ofl-font", "font", "ofl 1 1", r"(?:sil )?open font license(?: (?:version |v)?1 1)?"),
     ("odbl-1.0", "odbl", "odbl 1 0", r"odbl(?: (?:version |v)?1 0)?"),
     ("odbl-database", "database", "odbl 1 0", r"open database license(?: (?:version |v)?1 0)?"),
-    ("odc-by-1.0", "odc", "odc by 1 0", r"odc attribution license|open data commons attribution license"),
-    ("pddl-1.0", "pddl", "pddl 1 0", r"pddl|public domain dedication and license"),
+    ("odc-by-1.0", "odc", "odc by 1 0", r"odc attribution license"),
+    ("odc-by-1.0", "commons", "odc by 1 0", r"open data commons attribution license"),
+    ("pddl-1.0", "pddl", "pddl 1 0", r"pddl"),
+    ("pddl-1.0", "dedication", "pddl 1 0", r"public domain dedication and license"),
     ("ms-pl", "microsoft", "ms pl", r"microsoft public license"),
     ("ms-rl", "microsoft", "ms rl", r"microsoft reciprocal license"),
     ("osl-3.0", "osl", "osl 3 0", r"osl (?:version |v)?3(?: 0)?"),
     ("afl-3.0", "academic", "afl 3 0", r"academic free license(?: (?:version |v)?3(?: 0)?)?"),
     ("ecl-2.0", "educational", "ecl 2 0", r"educational community license(?: (?:version |v)?2(?: 0)?)?"),
     ("ncsa", "ncsa", "ncsa", r"(?:university of illinois )?ncsa (?:open source )?license"),
-    ("upl-1.0", "upl", "upl 1 0", r"universal permissive license|upl 1 0"),
+    ("upl-1.0", "upl", "upl 1 0", r"upl 1 0"),
+    ("upl-1.0", "permissive", "upl 1 0", r"universal permissive license"),
     ("vim", "vim", "vim", r"vim license"),
     ("w3c", "w3c", "w3c", r"w3c (?:software notice and |software )?license"),
     ("x11", "x11", "x11", r"x11 license"),

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -216,6 +217,24 @@ def test_license_statements(spark, odd):
     assert license_scan.scan_licenses(odd).count() == 8
 
 
+def spellings(name):
+    """Texts that a license's name matches: every choice of its groups, the first of its character sets."""
+    group = re.search(r"\(\?:([^()]*)\)(\??)", name)
+    if group:
+        for choice in group[1].split("|") + [""] * len(group[2]):
+            yield from spellings(name[:group.start()] + choice + name[group.end():])
+    else:
+        yield from re.sub(r"(.)\?", r"\1", re.sub(r"\[(.)[^]]*\]", r"\1", name)).split("|")
+
+
+def test_every_license_name_is_found_on_its_own(spark):
+    names = sorted({(label, text) for label, _, _, name in license_scan.LICENSES for text in spellings(name)})
+    found = {r["doc_id"]: r["labels"].split(",") for r in license_scan.scan_licenses(
+        documents(spark, [text for _, text in names])).collect()}
+    assert {"expat license", "universal permissive license"} < {text for _, text in names}
+    assert [(label, text, found[i]) for i, (label, text) in enumerate(names) if label not in found[i]] == []
+
+
 def test_language_fuses_text_markup_and_host(spark, odd):
     rng = random.Random(11)
     letters = {"en": ["the", "and", "with", "thing"], "de": ["und", "nicht", "schön", "über"]}
