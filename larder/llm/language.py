@@ -21,13 +21,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.sampling import about
+from larder.llm.sampling import about_each
 from larder.llm.wordhash import text_slices
 from larder.session import materialize
 
 UNKNOWN = "und"
 
-# Trigram counts come from about this many labelled texts.
+# Trigram counts come from about this many labelled texts of each language.
 TRAINING_ROWS = 8_000
 _BUCKETS = 1 << 15
 # Neighbouring trigrams overlap, so each counts as a third of a piece of evidence.
@@ -54,11 +54,12 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[str, np.ndarray] = {}
     for batch in batches:
         for rows, texts in text_slices(batch.column("text")):
-            langs = np.array(batch.column("lang").slice(rows.start, len(texts)).to_pylist())
+            langs, codes = np.unique(batch.column("lang").slice(rows.start, len(texts)).to_pylist(),
+                                     return_inverse=True)
             buckets, owners = _trigrams(texts)
-            for lang in set(langs.tolist()):
-                counts = np.bincount(buckets[langs[owners] == lang], minlength=_BUCKETS)
-                totals[lang] = totals.get(lang, 0) + counts
+            counts = np.bincount(codes[owners] * _BUCKETS + buckets, minlength=len(langs) * _BUCKETS)
+            for lang, own in zip(langs.tolist(), counts.reshape(-1, _BUCKETS)):
+                totals[lang] = totals.get(lang, 0) + own
     for lang, counts in totals.items():
         filled = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays(
@@ -75,13 +76,13 @@ class TrigramModel:
     @classmethod
     def fit(cls, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             lang_col: str = "lang") -> TrigramModel:
-        """Learn from about ``TRAINING_ROWS`` texts that have a language.
+        """Learn every language that labels a text with letters, from about ``TRAINING_ROWS`` texts of each.
 
         Without any, the model knows no language and every text stays unknown.
         """
         labelled = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                                F.col(lang_col).alias("lang")).where("lang IS NOT NULL AND text IS NOT NULL")
-        counts = about(labelled, "id", TRAINING_ROWS).select("lang", "text").mapInArrow(
+        counts = about_each(labelled, "lang", "id", TRAINING_ROWS).select("lang", "text").mapInArrow(
             _count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
         languages = sorted(counts["lang"].unique())
         table = np.full((_BUCKETS, len(languages)), 0.5)

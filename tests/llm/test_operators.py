@@ -235,6 +235,17 @@ def test_every_license_name_is_found_on_its_own(spark):
     assert [(label, text, found[i]) for i, (label, text) in enumerate(names) if label not in found[i]] == []
 
 
+def test_a_rare_language_is_learned(spark, monkeypatch):
+    monkeypatch.setattr(language, "TRAINING_ROWS", 20)
+    rows = [(i, "the and with thing " * 5, "en", "a", 0) for i in range(2000)]
+    rows += [(i, "nicht schön über und " * 5, "de", "a", 0) for i in range(2000, 2003)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    model = language.TrigramModel.fit(docs)
+    assert model.languages == ["de", "en"]
+    found = language.identify_language(language.document_records(docs), model).where("language = 'de'").collect()
+    assert {r["id"] for r in found} == {2000, 2001, 2002}
+
+
 def test_language_fuses_text_markup_and_host(spark, odd):
     rng = random.Random(11)
     letters = {"en": ["the", "and", "with", "thing"], "de": ["und", "nicht", "schön", "über"]}
