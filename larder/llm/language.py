@@ -9,6 +9,10 @@
 What declarations and hosts are worth is counted over the whole collection by
 grouped sums of the text evidence. Long texts speak for themselves; the
 rest decides for short ones.
+
+A text is in no known language if its trigrams are far less likely, even each
+under the language that suits it best, than those of the known languages' texts.
+A text that mixes known languages is thus not taken for an unknown one.
 """
 
 from __future__ import annotations
@@ -32,6 +36,10 @@ TRAINING_ROWS = 8_000
 _BUCKETS = 1 << 15
 # Neighbouring trigrams overlap, so each counts as a third of a piece of evidence.
 _TRIGRAM_WEIGHT = 1 / 3
+# How much less likely, in logs per trigram, a text may be than the median text of its language,
+# and the evidence beyond that, at odds of about 1,000 to 1, at which its language is unknown.
+_UNLIKE = 2.0
+_DOUBT = 7.0
 # Texts' worth of evidence that a wider group lends to a narrower one.
 _SMOOTHING = 10.0
 
@@ -68,10 +76,15 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class TrigramModel:
-    """Log probability of each trigram bucket in each language."""
+    """Log probability of each trigram bucket in each language.
+
+    ``highest`` is the largest over all languages, and ``typical`` its mean in each language's median text.
+    """
 
     def __init__(self, languages: list[str], scores: np.ndarray) -> None:
         self.languages, self.scores = languages, scores
+        self.highest = scores.max(axis=1, initial=-np.inf)
+        self.typical = np.full(len(languages), -np.inf)
 
     @classmethod
     def fit(cls, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -82,25 +95,49 @@ class TrigramModel:
         """
         labelled = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                                F.col(lang_col).alias("lang")).where("lang IS NOT NULL AND text IS NOT NULL")
-        counts = about_each(labelled, "lang", "id", TRAINING_ROWS).select("lang", "text").mapInArrow(
+        sample = about_each(labelled, "lang", "id", TRAINING_ROWS).select("lang", "text")
+        counts = sample.mapInArrow(
             _count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
         languages = sorted(counts["lang"].unique())
         table = np.full((_BUCKETS, len(languages)), 0.5)
         for i, lang in enumerate(languages):
             own = counts[counts["lang"] == lang]
             table[own["bucket"], i] += own["n"]
-        return cls(languages, np.log(table / table.sum(axis=0)).astype(np.float32) if languages else table)
+        if not languages:
+            return cls(languages, table)
+        model = cls(languages, np.log(table / table.sum(axis=0)).astype(np.float32))
+        own = sample.mapInArrow(model._means, "lang string, mean double").groupBy("lang").agg(
+            F.count("*").alias("n"), F.percentile_approx("mean", 0.5).alias("median")).toPandas().set_index(
+            "lang").loc[languages]
+        # A language with few texts fits these too closely, so it borrows from the others.
+        overall = np.average(own["median"], weights=own["n"])
+        model.typical = ((own["n"] * own["median"] + _SMOOTHING * overall) / (own["n"] + _SMOOTHING)).to_numpy()
+        return model
+
+    def _means(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Mean highest log probability of the trigrams of every text with letters."""
+        for batch in batches:
+            for rows, texts in text_slices(batch.column("text")):
+                langs = batch.column("lang").slice(rows.start, len(texts))
+                buckets, owners = _trigrams(texts)
+                sizes = np.bincount(owners, minlength=len(texts))
+                sums = np.bincount(owners, self.highest[buckets], len(texts))
+                filled = np.flatnonzero(sizes)
+                yield pa.RecordBatch.from_arrays(
+                    [langs.take(pa.array(filled)), pa.array(sums[filled] / sizes[filled])], ["lang", "mean"])
 
     def score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Replace ``text`` by ``evidence``, a log likelihood per language; null without letters."""
+        """Replace ``text`` by ``evidence``, a log likelihood per language; null if it is in none of them."""
         for batch in batches:
             for rows, texts in text_slices(batch.column("text")):
                 buckets, owners = _trigrams(texts)
                 n = len(texts)
                 sums = np.stack([np.bincount(owners, self.scores[buckets, i], n) * _TRIGRAM_WEIGHT
                                  for i in range(len(self.languages))], axis=1)
+                sizes = np.bincount(owners, minlength=n)
+                least = sizes * _TRIGRAM_WEIGHT * (self.typical[sums.argmax(axis=1)] - _UNLIKE) - _DOUBT
+                known = (sizes > 0) & (np.bincount(owners, self.highest[buckets], n) * _TRIGRAM_WEIGHT >= least)
                 sums -= sums.max(axis=1, keepdims=True)
-                known = np.bincount(owners, minlength=n) > 0
                 lists = pa.array([s if k else None for s, k in zip(sums.tolist(), known.tolist())],
                                  pa.list_(pa.float64()))
                 part = batch.slice(rows.start, n).drop_columns(["text"])
@@ -131,8 +168,9 @@ def identify_language(records: DataFrame, model: TrigramModel) -> DataFrame:
 
     ``records`` has ``id``, ``text`` and the evidence ``declared``, ``host``
     and ``suffix``; null evidence is a value of its own and so carries little
-    weight. A text without letters, an empty or a null one is of unknown
-    language, ``und``, with confidence 0, whatever its markup says. Equal scores go to the language
+    weight. A text without letters, an empty or a null one, and one unlike all
+    texts of the known languages, is of unknown language, ``und``, with
+    confidence 0, whatever its markup says. Equal scores go to the language
     that sorts first.
     """
     count = len(model.languages)

@@ -246,6 +246,27 @@ def test_a_rare_language_is_learned(spark, monkeypatch):
     assert {r["id"] for r in found} == {2000, 2001, 2002}
 
 
+def test_texts_in_no_known_language(spark):
+    # Made-up languages of random syllables, and random letters, all for this test.
+    rng = random.Random(12)
+    syllables = {"en": ["the", "an", "wi", "ing", "ou", "sh"], "de": ["ich", "nd", "sch", "über", "ge", "au"],
+                 "xx": ["zy", "ków", "prz", "ło", "cze", "wą"]}
+    def text(lang, n):
+        return " ".join("".join(rng.choices(syllables[lang], k=rng.randint(1, 4))) for _ in range(n))
+    def noise(n):
+        return " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(n))
+    labelled = [(i, text(lang, 80), lang, "a", 0) for i, lang in enumerate(["en", "de"] * 100)]
+    model = language.TrigramModel.fit(spark.createDataFrame(labelled, SCHEMA))
+    clean = [text(lang, n) for lang in ("en", "de") for n in (1, 2, 3, 5, 100) for _ in range(10)]
+    strange = [make(n) for make in (noise, lambda n: text("xx", n)) for n in (5, 20, 100) for _ in range(10)]
+    found = language.identify_language(language.document_records(documents(spark, clean + strange)), model).collect()
+    unknown = {r["id"] for r in found if r["language"] == "und"}
+    assert unknown == set(range(len(clean), len(clean) + len(strange)))
+    # The stage that drops them learns from the same table, where they are labelled too.
+    docs = spark.createDataFrame(labelled + [(1000, noise(50), "en", "a", 0), (1001, text("de", 2), "de", "a", 0)], SCHEMA)
+    assert {r["doc_id"] for r in language.drop_unknown_language(docs).collect()} == {*range(200), 1001}
+
+
 def test_language_fuses_text_markup_and_host(spark, odd):
     rng = random.Random(11)
     letters = {"en": ["the", "and", "with", "thing"], "de": ["und", "nicht", "schön", "über"]}
