@@ -23,6 +23,8 @@ WEEKDAY_SHRINK = 4.0
 POPULAR_SHARE = 0.01
 # Sessions two recipes must share before one is listed as similar to the other.
 MIN_SHARED_SESSIONS = 5
+# Sessions' worth of chance mixed into the similarity of two recipes for recommendations.
+CHANCE_SESSIONS = 5
 
 
 def numbered(ordered: DataFrame, name: str) -> DataFrame:
@@ -51,16 +53,25 @@ def recommend_for_sessions(feedback: DataFrame, n: int = RECOMMENDATIONS) -> Dat
     """``session_id, rank, recipe_id, score``: the ``n`` best recipes per session
     among those that it has not viewed.
 
-    A recipe's score is the sum of its similarities to the session's recipes.
+    A recipe's score is the sum of its similarities to the session's recipes,
+    over all recipes that any session viewed together with them. Similarity is
+    the cosine of the two recipes' session sets, drawn toward the cosine that
+    chance would give them, the more so the fewer sessions they share.
     Recipes viewed by the most sessions, with score 0, fill up the list; a
-    session gets fewer than ``n`` only if fewer recipes are left to it. Rows
-    formed grow with the views: each viewed recipe brings ``n`` similar ones
-    and one popular one, and each session ``n`` popular ones.
+    session gets fewer than ``n`` only if fewer recipes are left to it. Each
+    viewed recipe brings all recipes it shares a session with, and each
+    session ``n`` popular ones and one more per viewed recipe.
     """
     viewed = distinct_members(feedback, "session_id", "recipe_id")
-    similar = recipe_neighbours(viewed, n, MIN_SHARED_SESSIONS)
+    n_sessions = viewed.select("session_id").distinct().count()
+    shared = F.col("n_shared_sessions")
+    # The cosine is shared / root, and chance lets the two share root ** 2 / n_sessions.
+    chance = shared / F.col("cosine") / F.lit(max(1, n_sessions))
+    similar = materialize(recipe_pairs(viewed, 1).select(
+        "recipe_id", "similar_recipe_id",
+        ((shared * F.col("cosine") + CHANCE_SESSIONS * chance) / (shared + CHANCE_SESSIONS)).alias("score")), "similar")
     from_similar = viewed.join(broadcast_if_small(similar), "recipe_id").select(
-        "session_id", F.col("similar_recipe_id").alias("recipe_id"), F.col("cosine").alias("score"),
+        "session_id", F.col("similar_recipe_id").alias("recipe_id"), "score",
         F.lit(None).cast("long").alias("place"))
 
     sessions = viewed.groupBy("recipe_id").agg(F.count("*").alias("_sessions"))
@@ -71,9 +82,10 @@ def recommend_for_sessions(feedback: DataFrame, n: int = RECOMMENDATIONS) -> Dat
     popular = wanted.join(broadcast_if_small(places), "place").select(
         "session_id", "recipe_id", F.lit(0.0).alias("score"), "place")
 
-    scored = from_similar.unionByName(popular).groupBy("session_id", "recipe_id").agg(
-        F.sum("score").alias("score"), F.min("place").alias("place"))
-    unseen = scored.join(viewed, ["session_id", "recipe_id"], "left_anti")
+    # Viewed recipes are marked in the same aggregate, which spares a join of all scores.
+    seen = viewed.select("session_id", "recipe_id", F.lit(0.0).alias("score"), F.lit(0).cast("long").alias("place"))
+    unseen = from_similar.unionByName(popular).unionByName(seen).groupBy("session_id", "recipe_id").agg(
+        F.sum("score").alias("score"), F.min("place").alias("place")).where("place IS NULL OR place > 0")
     # Sums of doubles may differ in their last digits from run to run.
     order = [F.round("score", 9).desc(), F.col("place").asc_nulls_last(), F.col("recipe_id").asc()]
     return top_n_per_group(unseen, ["session_id"], order, n, "rank").select(
@@ -83,6 +95,13 @@ def recommend_for_sessions(feedback: DataFrame, n: int = RECOMMENDATIONS) -> Dat
 def recipe_neighbours(members: DataFrame, n: int, min_shared: int) -> DataFrame:
     """``recipe_id, rank, similar_recipe_id, n_shared_sessions, cosine`` over
     distinct ``(session_id, recipe_id)`` members; see :func:`similar_recipes`."""
+    order = [F.col("cosine").desc(), F.col("n_shared_sessions").desc(), F.col("similar_recipe_id").asc()]
+    return top_n_per_group(recipe_pairs(members, min_shared), ["recipe_id"], order, n, "rank")
+
+
+def recipe_pairs(members: DataFrame, min_shared: int) -> DataFrame:
+    """``recipe_id, similar_recipe_id, n_shared_sessions, cosine`` of all recipes
+    that share ``min_shared`` sessions, each pair in both directions."""
     pairs = pairs_from_members(members, "session_id", "recipe_id", min_shared)
     # Each pair once in both directions, from a single pass over the pair count.
     directions = F.explode(F.array(F.struct(F.col("item_a").alias("r"), F.col("item_b").alias("s")),
@@ -91,11 +110,9 @@ def recipe_neighbours(members: DataFrame, n: int, min_shared: int) -> DataFrame:
         F.col("_d.r").alias("recipe_id"), F.col("_d.s").alias("similar_recipe_id"), "n_sessions")
     support = broadcast_if_small(members.groupBy("recipe_id").agg(F.count("*").alias("n_a")))
     other = support.select(F.col("recipe_id").alias("similar_recipe_id"), F.col("n_a").alias("n_b"))
-    scored = both.join(support, "recipe_id").join(other, "similar_recipe_id").select(
+    return both.join(support, "recipe_id").join(other, "similar_recipe_id").select(
         "recipe_id", "similar_recipe_id", F.col("n_sessions").alias("n_shared_sessions"),
         (F.col("n_sessions") / F.sqrt(F.col("n_a").cast("double") * F.col("n_b"))).alias("cosine"))
-    order = [F.col("cosine").desc(), F.col("n_shared_sessions").desc(), F.col("similar_recipe_id").asc()]
-    return top_n_per_group(scored, ["recipe_id"], order, n, "rank")
 
 
 def similar_recipes(activity: DataFrame, recipe: DataFrame, n: int = RECOMMENDATIONS,

@@ -117,6 +117,17 @@ def test_recommendations_of_a_small_catalogue(spark):
     assert by_session == {"new": ["b", "c"], "s0": ["c"], "t0": ["a", "b"], "all": []}
 
 
+def test_recommendations_sum_over_all_shared_sessions(spark):
+    # "r" is the second neighbour of both "x" and "y"; "rare" was viewed with "b" only twice.
+    together = [("x", "p")] * 6 + [("y", "q")] * 6 + [("x", "r")] * 5 + [("y", "r")] * 5 + [("rare", "b")] * 2
+    rows = [(f"s{i}", r) for i, pair in enumerate(together) for r in pair]
+    rows += [("new", "x"), ("new", "y"), ("other", "rare")]
+    recs = {r.session_id: r for r in recommend_for_sessions(
+        spark.createDataFrame(rows, "session_id string, recipe_id string"), 1).collect()}
+    assert recs["new"].recipe_id == "r"
+    assert recs["other"].recipe_id == "b" and recs["other"].score > 0
+
+
 def test_old_views_still_count_in_the_forecast(spark):
     rows = [("r", dt.date(2024, 1, 1) + dt.timedelta(days=i), 100 if i < 30 else 0) for i in range(120)]
     got = forecast_views(spark.createDataFrame(rows, "recipe_id string, event_day date, n_views long")).collect()
