@@ -1,6 +1,8 @@
 """Benchmark passages inside documents.
 
-Every benchmark item is looked for in windows of its own length. Windows and
+Every benchmark item is looked for in windows of its own length. A document
+shorter than the item is compared as a whole, with every item that shares
+enough of its shingles. Windows and
 items have 64-bit SimHash fingerprints of their words; similar word lists
 differ in few bits. Fingerprints are found by eight blocks of eight bits: two
 that differ in at most ``RADIUS`` bits differ in at most one bit of some block,
@@ -46,6 +48,15 @@ def _bits(hashes: np.ndarray) -> np.ndarray:
     return np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
 
 
+def _matches(ordered: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number of a key and place in ``ordered`` for every place that holds one of ``keys``."""
+    low = np.searchsorted(ordered, keys)
+    count = np.searchsorted(ordered, keys, "right") - low
+    owner = np.repeat(np.arange(len(keys)), count)
+    step = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+    return owner, np.repeat(low, count) + step
+
+
 class ItemIndex:
     """Fingerprints and shingles of a block of benchmark items."""
 
@@ -61,6 +72,9 @@ class ItemIndex:
         filled = np.flatnonzero(self.lengths)
         self.sizes = np.unique(self.lengths[filled])
         self.shingles = np.unique(shingles.hashes)
+        by_hash = np.argsort(shingles.hashes, kind="stable")
+        self.posted, self.posters = shingles.hashes[by_hash], shingles.rows[by_hash]
+        self.shingle_counts = np.diff(shingles.bounds)
         self.seen = np.zeros(1 << _SEEN_BITS, bool)
         self.seen[self.shingles & _U((1 << _SEEN_BITS) - 1)] = True
         # Items by window size, block number and block value, one bit apart at most.
@@ -82,17 +96,19 @@ class ItemIndex:
         windows, items = [], []
         for block in range(8):
             keys = ((size * 8 + block) << 8) + prints[:, block].astype(np.int64)
-            low, high = np.searchsorted(self.keys, keys), np.searchsorted(self.keys, keys, "right")
-            count = high - low
-            window = np.repeat(np.arange(len(keys)), count)
-            step = np.arange(len(window)) - np.repeat(np.cumsum(count) - count, count)
-            item = self.items[np.repeat(low, count) + step]
+            window, at = _matches(self.keys, keys)
+            item = self.items[at]
             apart = np.bitwise_count(prints[window] ^ self.prints[item]).sum(axis=1)
             windows.append(window[apart <= RADIUS])
             items.append(item[apart <= RADIUS])
         pairs = np.unique(np.stack([np.concatenate(windows), np.concatenate(items)]), axis=1)
         return pairs[0], pairs[1]
 
+    def longer(self, hashes: np.ndarray, length: int, similarity: float) -> np.ndarray:
+        """Items of more than ``length`` words that can be similar enough to a text with the shingles ``hashes``."""
+        shared = np.bincount(self.posters[_matches(self.posted, hashes)[1]], minlength=len(self.ids))
+        return np.flatnonzero((self.lengths > length) & (shared / np.maximum(self.shingle_counts, 1) >= similarity))
+
     def overlap(self, item: int, hashes: np.ndarray) -> float:
         keys, counts = self.bags[item]
         own, own_counts = np.unique(hashes, return_counts=True)
@@ -101,7 +117,7 @@ class ItemIndex:
         return shared / (int(counts.sum()) + len(hashes) - shared)
 
     def search(self, words: np.ndarray, shingles: np.ndarray,
-               found: np.ndarray) -> dict[int, tuple[float, int]]:
+               found: np.ndarray, similarity: float) -> dict[int, tuple[float, int]]:
         """Best similarity and first word of each item in one document.
 
         ``found`` are the document's places with a shingle of any item.
@@ -109,6 +125,9 @@ class ItemIndex:
         best: dict[int, tuple[float, int]] = {}
         # Windows reach at most one window's length to either side of such a place.
         longest = int(self.sizes[-1])
+        if len(words) < longest:
+            for item in self.longer(shingles[found], len(words), similarity).tolist():
+                best[item] = self.overlap(item, shingles), 0
         for run in np.split(found, np.flatnonzero(np.diff(found) > longest) + 1):
             low, high = max(0, int(run[0]) - longest), min(len(words), int(run[-1]) + longest + SHINGLE_WORDS)
             sums = np.concatenate([np.zeros((1, 64), np.int32),
@@ -143,9 +162,10 @@ def _finder(index: ItemIndex, similarity: float):
                 for row in np.unique(owners).tolist():
                     lo, hi = shingles.bounds[row], shingles.bounds[row + 1]
                     best = index.search(words.hashes[words.bounds[row]:words.bounds[row + 1]],
-                                        shingles.hashes[lo:hi], hits[owners == row] - lo)
+                                        shingles.hashes[lo:hi], hits[owners == row] - lo, similarity)
+                    length = int(words.bounds[row + 1] - words.bounds[row])
                     doc_id = batch.column("id")[rows.start + row].as_py()
-                    out += [(doc_id, int(index.ids[item]), start, int(index.lengths[item]), overlap)
+                    out += [(doc_id, int(index.ids[item]), start, min(length, int(index.lengths[item])), overlap)
                             for item, (overlap, start) in best.items() if overlap >= similarity]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(column, kind) for column, kind in zip(
@@ -161,7 +181,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
 
     Columns ``id, item_id, first_word, n_words, similarity``: the best window
     for each document and item whose five-word shingles have a weighted
-    Jaccard similarity of at least ``similarity``. Words are runs of letters, digits and
+    Jaccard similarity of at least ``similarity``. A document with fewer words
+    than the item is one window. Words are runs of letters, digits and
     non-ASCII characters, whatever their case. An item under five words
     matches only a document of the same words. Null or empty texts on either side match nothing. Benchmarks of any size work: they are
     taken in blocks of bounded size, each against all documents.

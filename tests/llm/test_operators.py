@@ -114,6 +114,16 @@ def test_benchmark_passages_are_found_and_others_left_alone(spark):
     assert decontamination.drop_contaminated(documents(spark, texts), benchmark.limit(0)).count() == 7
 
 
+def test_documents_shorter_than_a_benchmark_item_are_found(spark):
+    item = words(random.Random(8), 38, 5000)
+    texts = [" ".join(item[:37]), " ".join(item[3:36]), " ".join(item[:20]), " ".join(item[:4])]
+    found = {r["id"]: r for r in decontamination.benchmark_passages(
+        documents(spark, texts), spark.createDataFrame([(5, " ".join(item))], "item_id long, text string")).collect()}
+    assert set(found) == {0, 1}
+    assert (found[0]["first_word"], found[0]["n_words"]) == (0, 37)
+    assert found[0]["similarity"] == pytest.approx(33 / 34) and found[1]["similarity"] == pytest.approx(29 / 34)
+
+
 def test_fingerprints(spark, odd):
     rng = random.Random(9)
     a = " ".join(words(rng, 3000, 10 ** 6))
