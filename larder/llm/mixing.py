@@ -152,11 +152,11 @@ def mix_sources(docs: DataFrame, source_col: str = "source", text_col: str = "te
 
 
 def mixture_by_document(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """Per document, its size in words and the words that the mixture takes from it."""
+    """Per document, its size in words, the words that the mixture takes from it and the shards they go to."""
     sized, sources, draws = plan_mixture(docs, seed=seed)
-    taken = draws.groupBy("source", "block").agg(F.count("*").alias("rounds"))
-    counted = sized.join(taken, sized["source"].eqNullSafe(taken["source"]) & (sized["block"] == taken["block"]),
-                         "left").select("id", sized["source"], "size", F.coalesce("rounds", F.lit(0)).alias("rounds"))
+    drawn = draws.groupBy("source", "block").agg(F.sort_array(F.collect_list("shard")).alias("shards"))
+    counted = sized.join(drawn, sized["source"].eqNullSafe(drawn["source"]) & (sized["block"] == drawn["block"]),
+                         "left").select("id", sized["source"], "size", F.coalesce("shards", F.array()).alias("shards"))
     return counted.join(F.broadcast(sources), counted["source"].eqNullSafe(sources["source"])).select(
         F.col("id").alias("doc_id"), "size", "source_size", "target",
-        (F.col("size") * F.col("rounds")).alias("taken"))
+        (F.col("size") * F.size("shards")).alias("taken"), "shards")

@@ -54,10 +54,14 @@ def assign_shards(df: DataFrame, shards: int, source_col: str = "source", id_col
     what chance does where many sources have fewer rows than there are shards. Every row
     is placed, repeated rows and those with a null id or source included;
     nulls form a source of their own. The same rows give the same result.
+
+    Ranking carries a hash for each row. Its columns move once, to meet the places
+    found for that hash; rows that share it, being equal, take those in any order.
     """
     total = df.count()
     buckets = max(1, total // BUCKET_ROWS)
-    rows = df.select(F.struct("*").alias("row"), F.col(source_col).alias("_source"),
+    key = F.xxhash64(*(F.col(f"`{c}`") for c in df.columns))
+    rows = df.select(key.alias("_key"), F.col(source_col).alias("_source"),
                      F.xxhash64(F.col(id_col), F.lit(seed + 1)).alias("_tie"),
                      _unit(F.lit(seed), F.col(id_col)).alias("_place"))
     # Repeats of one id would fall into one bucket; all else about them is equal.
@@ -68,4 +72,9 @@ def assign_shards(df: DataFrame, shards: int, source_col: str = "source", id_col
     placed = _with_rank(spread, ["_all"], "_place", buckets)
     shard = F.floor(F.col("_rank") * shards / F.col("_size"))
     start = F.ceil(shard * F.col("_size") / shards)
-    return placed.select("row", shard.cast("int").alias("shard"), (F.col("_rank") - start).alias("slot"))
+    places = placed.groupBy("_key").agg(F.sort_array(F.collect_list(F.struct(
+        shard.cast("int").alias("shard"), (F.col("_rank") - start).alias("slot")))).alias("_places"))
+    copies = df.select(F.struct("*").alias("row"), key.alias("_key")).withColumn(
+        "_copy", F.row_number().over(Window.partitionBy("_key").orderBy("_key")))
+    found = copies.join(places, "_key").withColumn("_at", F.get("_places", F.col("_copy") - 1))
+    return found.select("row", "_at.shard", "_at.slot")
