@@ -36,8 +36,9 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mixture of sources takes them."""
-    return mixing.mix_sources(docs).select("row.*")
+    """Documents as often as the mixture of sources takes them, in the order that its shards draw them."""
+    return mixing.mix_sources(docs).repartitionByRange("shard", "place").sortWithinPartitions(
+        "shard", "place").select("row.*")
 
 
 def sharded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
