@@ -26,11 +26,12 @@ import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import cache
-from itertools import groupby, islice
+from itertools import islice
 from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import zstandard
 from pyspark import TaskContext
@@ -50,7 +51,8 @@ DICTIONARY_DOCS = 2_000
 DICTIONARY_DOC_BYTES = 4 << 10
 
 PACK_BYTES = 1 << 20
-_CACHED_WORDS = 400_000
+ENCODED_AT_ONCE = 8 << 20
+_CACHED_WORDS = 800_000
 _PIECES_AT_ONCE = 500
 
 PACK_SCHEMA = ("part int, number int, dictionary string, doc_ids array<long>, tokens array<long>, "
@@ -71,8 +73,8 @@ def _without_latest(cache: dict[str, bytes]) -> dict[str, bytes]:
 def _piece_pattern(tokenizer: Tokenizer) -> str | None:
     """Pattern of the pieces that ``tokenizer`` encodes one by one.
 
-    None unless it lower-cases composed text, cuts it by one pattern and turns
-    the pieces into bytes, which is what PieceEncoder relies on.
+    None unless it lower-cases composed text, cuts it by one pattern, turns
+    the pieces into bytes and marks their ends, which is what PieceEncoder relies on.
     """
     match json.loads(tokenizer.to_str()):
         case {"normalizer": {"type": "Sequence", "normalizers": [
@@ -80,7 +82,8 @@ def _piece_pattern(tokenizer: Tokenizer) -> str | None:
                   {"type": "Lowercase"}]},
               "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
                   {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
-                  {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}]}}:
+                  {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}]},
+              "model": {"type": "BPE", "end_of_word_suffix": str(suffix)}} if suffix:
             return pattern
     return None
 
@@ -119,12 +122,25 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Serialized ids of each text, with the id that ends a document."""
         end = np.array([END_ID], self.dtype).tobytes()
-        split = [None if self.special.search(t) else t.replace("\n", " ").split(" ") for t in texts]
+        special = {i: self._bytes([t])[0] + end for i, t in enumerate(texts) if self.special.search(t)}
+        split = pc.split_pattern(pc.replace_substring(
+            pa.array(["" if i in special else t for i, t in enumerate(texts)], pa.large_string()), "\n", " "), " ")
+        # Each distinct word is looked up once, and its ids are copied to wherever it stands.
+        words = split.flatten().dictionary_encode()
+        distinct, at = words.dictionary.to_pylist(), words.indices.to_numpy()
         self.words = _without_latest(self.words)
-        self._learn(set().union(*filter(None, split)).difference(self.words))
-        known = self.words.__getitem__
-        return [(self._bytes([t])[0] if words is None else b"".join(map(known, words))) + end
-                for t, words in zip(texts, split)]
+        self._learn(set(distinct).difference(self.words))
+        known = [self.words[w] for w in distinct]
+        sizes = np.fromiter(map(len, known), np.int32, len(known)) // self.dtype.itemsize
+        stored, starts = np.frombuffer(b"".join(known), self.dtype), np.cumsum(sizes, dtype=np.int32) - sizes
+        ends = split.offsets.to_numpy().tolist()
+
+        def ids(words: np.ndarray) -> bytes:
+            n = sizes[words]
+            through = np.cumsum(n, dtype=np.int32)
+            return stored[np.repeat(starts[words] - through + n, n) + np.arange(through[-1], dtype=np.int32)].tobytes()
+
+        return [special.get(i) or ids(at[a:b]) + end for i, (a, b) in enumerate(zip(ends, ends[1:]))]
 
 
 class PieceEncoder:
@@ -143,15 +159,19 @@ class PieceEncoder:
         self.tokenizer = Tokenizer(tokenizer.model)
         self.tokenizer.pre_tokenizer = pre_tokenizers.Sequence([
             pre_tokenizers.Split(" ", "removed"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        # Tokens that end a piece have a suffix that no other has.
+        vocabulary = tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if token.endswith(tokenizer.model.end_of_word_suffix)]] = True
         self.known: dict[str, bytes] = {}
 
     def _learn(self, new: list[str]) -> None:
         for start in range(0, len(new), _PIECES_AT_ONCE):
             pieces = new[start:start + _PIECES_AT_ONCE]
-            found = self.tokenizer.encode(" ".join(pieces), add_special_tokens=False)
+            found, = self.tokenizer.encode_batch_fast([" ".join(pieces)], add_special_tokens=False)
             ids = np.array(found.ids, self.dtype).tobytes()
-            ends = np.searchsorted(found.word_ids, np.arange(len(pieces) + 1)) * self.dtype.itemsize
-            self.known.update((p, ids[a:b]) for p, a, b in zip(pieces, ends.tolist(), ends[1:].tolist()))
+            ends = (np.flatnonzero(self.last[found.ids]) + 1) * self.dtype.itemsize
+            self.known.update(zip(pieces, (ids[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())), strict=True))
 
     def encode(self, words: list[str]) -> list[bytes]:
         """Serialized ids of each word; words hold no white space and aren't empty."""
@@ -185,6 +205,12 @@ def train_dictionary(docs: DataFrame, tokenizer_path: str) -> bytes:
         return b""
 
 
+def _runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
+    """First place of every run of equal values, and the place behind it."""
+    cuts = [0, *(np.flatnonzero(np.diff(values)) + 1).tolist(), len(values)]
+    return ((a, b) for a, b in zip(cuts, cuts[1:]) if a < b)
+
+
 def _packer(tokenizer_path: str, dictionary: bytes) -> Callable:
     name = hashlib.sha256(dictionary).hexdigest()
 
@@ -192,12 +218,12 @@ def _packer(tokenizer_path: str, dictionary: bytes) -> Callable:
         encoder, number = _encoder(tokenizer_path), 0
         compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
         for batch in batches:
-            sizes = np.cumsum([len(t) for t in batch.column("text").to_pylist()]) // PACK_BYTES
-            start = 0
-            for _, run in groupby(sizes.tolist()):
-                stop = start + len(list(run))
-                texts = batch.column("text").slice(start, stop - start).to_pylist()
-                serialized = encoder.encode(texts)
+            texts = batch.column("text").to_pylist()
+            sizes = np.cumsum([len(t) for t in texts])
+            # Long runs of text repeat more words, which are then looked up once.
+            encoded = [ids for start, stop in _runs(sizes // ENCODED_AT_ONCE) for ids in encoder.encode(texts[start:stop])]
+            for start, stop in _runs(sizes // PACK_BYTES):
+                serialized = encoded[start:stop]
                 frames = [compressor.compress(s) for s in serialized]
                 tokens = [len(s) // encoder.dtype.itemsize for s in serialized]
                 yield pa.RecordBatch.from_pylist([{
@@ -205,7 +231,7 @@ def _packer(tokenizer_path: str, dictionary: bytes) -> Callable:
                     "doc_ids": batch.column("id").slice(start, stop - start).to_pylist(), "tokens": tokens,
                     "ends": np.cumsum([len(f) for f in frames]).tolist(), "frames": b"".join(frames),
                     "n_tokens": sum(tokens)}], _arrow_schema())
-                start, number = stop, number + 1
+                number += 1
     return pack
 
 
