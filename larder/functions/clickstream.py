@@ -8,7 +8,7 @@ all give NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.text import ColumnOrName, col
@@ -24,10 +24,14 @@ def parse_details(c: ColumnOrName) -> Column:
     """The one JSON document that the text holds; NULL if anything follows it.
 
     The parser ignores what comes after a document, so the text is read as the
-    first of exactly two array elements, the second of which is known.
+    first of exactly two array elements. The second is a hash of the text, which
+    no text can hold itself. Of a key that repeats, the last value counts; Spark
+    reads such details only under a setting of the session, which is made here.
     """
-    framed = F.try_parse_json(F.concat(F.lit("["), col(c), F.lit(',"end"]')))
-    alone = (F.try_variant_get(framed, "$[1]", "string") == "end") & \
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    mark = F.hex(F.xxhash64(col(c)))
+    framed = F.try_parse_json(F.concat(F.lit("["), col(c), F.lit(',"'), mark, F.lit('"]')))
+    alone = (F.try_variant_get(framed, "$[1]", "string") == mark) & \
         F.try_variant_get(framed, "$[2]", "variant").isNull()
     return F.when(alone, F.try_variant_get(framed, "$[0]", "variant"))
 

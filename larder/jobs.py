@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.plans import approx, clickstream, customers, learning, locations, orders
 from larder.session import build_session
+from larder.sources import write_table
 
 
 @dataclass(frozen=True)
@@ -56,21 +57,13 @@ JOBS: dict[str, Job] = {
 }
 
 
-def write(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Replace the table at ``path``, partitions that ``df`` no longer has included."""
-    if partition_by:
-        df = df.repartition(*partition_by)
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
-
-
 def run(spark: SparkSession, name: str, input_dir: str, output_dir: str) -> str:
     """Run job ``name`` and return the path of the table it wrote."""
     job = JOBS[name]
     out = f"{output_dir.rstrip('/')}/{name}"
     if job.quarantine:
-        write(clickstream.quarantine_malformed_events(spark, input_dir), f"{output_dir.rstrip('/')}/quarantine")
-    write(job.build(spark, input_dir), out, job.partition_by)
+        write_table(clickstream.quarantine_malformed_events(spark, input_dir), f"{output_dir.rstrip('/')}/quarantine")
+    write_table(job.build(spark, input_dir), out, job.partition_by)
     return out
 
 

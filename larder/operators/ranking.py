@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.text import ColumnOrName
+from larder.session import materialize
 
 
 def _cols(cs: Sequence[ColumnOrName]) -> list[Column]:
@@ -37,6 +38,20 @@ def first_per_group(df: DataFrame, keys: Sequence[ColumnOrName],
     return top_n_per_group(df, keys, order, 1, "_rn").drop("_rn")
 
 
+def running_total(df: DataFrame, by: str, amount: str, name: str) -> DataFrame:
+    """Add ``name``, the sum of ``amount`` over all rows up to each in the order of ``by``, NULL first.
+
+    Sorted rows are summed within their partition, and the sums of the
+    partitions before it are added, so the rows never meet in one task. ``by`` has no value twice.
+    """
+    ordered = materialize(df.orderBy(F.col(by).asc_nulls_first()).withColumn("_part", F.spark_partition_id()), "ordered")
+    sums = ordered.groupBy("_part").agg(F.sum(amount).alias("_sum"))
+    before = sums.select("_part", (F.sum("_sum").over(Window.orderBy("_part")) - F.col("_sum")).alias("_before"))
+    inside = F.sum(amount).over(Window.partitionBy("_part").orderBy(F.col(by).asc_nulls_first()))
+    return ordered.withColumn(name, inside).join(before, "_part").withColumn(
+        name, F.col(name) + F.col("_before")).drop("_part", "_before")
+
+
 def pivot_ranks(df: DataFrame, keys: Sequence[str], rank_col: str,
                 values: dict[str, str], n: int) -> DataFrame:
     """Turn ranks 1..n into numbered columns in one aggregate.

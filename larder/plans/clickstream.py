@@ -18,6 +18,7 @@ from larder.operators.clickstream import (daily_favorite, daily_session_metrics,
 from larder.operators.ranking import top_n_per_group
 from larder.operators.sequences import consecutive_pairs, set_pairs_with_support
 from larder.operators.sizing import broadcast_if_small
+from larder.session import materialize
 from larder.sources import read_table
 
 BOT_MIN_EVENTS = 1000
@@ -44,22 +45,26 @@ def _catalogue(recipe: DataFrame) -> DataFrame:
 
 # ---- DataFrame-level reports ----------------------------------------------------
 
-def daily_session_report_frame(activity: DataFrame, recipe: DataFrame) -> DataFrame:
+def daily_session_report_of_events(events: DataFrame, recipe: DataFrame, sessions: DataFrame) -> DataFrame:
     """Per day of session start with a known favourite recipe: sessions, rounded
     mean length, the highest rounded searches-per-view ratio, and the day's
     most viewed recipe with its name."""
-    events = distinct_events(activity)
-    metrics = daily_session_metrics(session_stats(events), "max")
-    fav = daily_favorite(events)
-    out = metrics.join(fav, "event_day").join(_catalogue(recipe), "recipe_id")
+    out = daily_session_metrics(sessions, "max").join(daily_favorite(events), "event_day").join(
+        _catalogue(recipe), "recipe_id")
     return (out.select("event_day", "total_sessions", "avg_session_length_sec",
                        F.col("ratio").alias("avg_searches_per_recipe_view"),
                        F.col("recipe_name").alias("favorite_recipe"), "recipe_id")
                .orderBy("total_sessions", "event_day"))
 
 
+def daily_session_report_frame(activity: DataFrame, recipe: DataFrame) -> DataFrame:
+    """The daily report of raw rows, which are read and parsed once for both of its sides."""
+    events = materialize(distinct_events(activity), "events")
+    return daily_session_report_of_events(events, recipe, session_stats(events))
+
+
 def daily_session_report_all_days_frame(activity: DataFrame, recipe: DataFrame) -> DataFrame:
-    events = distinct_events(activity)
+    events = materialize(distinct_events(activity), "events")
     sessions = session_stats(events).where(F.col("session_id").isNotNull())
     metrics = daily_session_metrics(sessions, "avg")
     fav = daily_favorite(events)
@@ -221,7 +226,7 @@ def session_exit_recipes_frame(activity: DataFrame, recipe: DataFrame) -> DataFr
                            (exit_n / F.col("viewing_sessions")).alias("exit_share")))
 
 
-def _recipe_terms(recipe: DataFrame, column: str, name: str) -> DataFrame:
+def recipe_terms(recipe: DataFrame, column: str, name: str) -> DataFrame:
     """Distinct ``lower(trim())`` entries of an array column per recipe."""
     terms = recipe.select("recipe_id", F.explode(F.array_distinct(
         F.transform(column, lambda x: F.lower(F.trim(x))))).alias(name))
@@ -232,7 +237,7 @@ def recipe_views_by_tag_frame(activity: DataFrame, recipe: DataFrame) -> DataFra
     """Views pre-aggregated per day and recipe before meeting the tag list, so a
     hot recipe adds one row per day, not one per view."""
     per = _views(distinct_events(activity)).groupBy(_day(), "recipe_id").agg(F.count("*").alias("n"))
-    tags = broadcast_if_small(_recipe_terms(recipe, "tags", "tag"))
+    tags = broadcast_if_small(recipe_terms(recipe, "tags", "tag"))
     return per.join(tags, "recipe_id").groupBy("event_day", "tag").agg(
         F.sum("n").alias("n_views"), F.countDistinct("recipe_id").alias("n_recipes"))
 
@@ -241,7 +246,7 @@ def ingredient_demand_frame(activity: DataFrame, recipe: DataFrame) -> DataFrame
     carts = distinct_events(activity).where((F.col("event_type") == ADD_TO_CART) & F.col("recipe_id").isNotNull())
     per = carts.groupBy(week_start(F.to_date("event_timestamp")).alias("week_start"), "recipe_id") \
                .agg(F.count("*").alias("n"))
-    ingredients = broadcast_if_small(_recipe_terms(recipe, "ingredients", "ingredient"))
+    ingredients = broadcast_if_small(recipe_terms(recipe, "ingredients", "ingredient"))
     return per.join(ingredients, "recipe_id").groupBy("week_start", "ingredient").agg(
         F.sum("n").alias("n_carts"), F.countDistinct("recipe_id").alias("n_recipes"))
 
@@ -272,6 +277,32 @@ def top_search_terms_daily_frame(activity: DataFrame, n: int = TOP_TERMS) -> Dat
     return top.select("event_day", F.col("rank").cast("int"), "term", "n_searches")
 
 
+def search_result_clicks_frame(activity: DataFrame) -> DataFrame:
+    """Per search term, how often each recipe was opened next, and how often none was (NULL).
+
+    A search leads to a recipe if the next search or view of its session is a
+    view. Searches that end a session have no next one; they are what is left of all searches.
+    """
+    details = activity.where(F.col("session_id").isNotNull()).withColumn("_d", parse_details("event_details")).where(
+        is_json_object("event_details", "_d"))
+    event, query = json_text("_d", "event"), json_text("_d", "query")
+    is_search = (event == SEARCH) & json_is_string("_d", "query")
+    steps = materialize(details.select("session_id", "event_timestamp", "event_id", F.when(
+        is_search, F.struct(F.lit(0).alias("kind"), search_term(query).alias("text"))).when(
+        event == VIEW_RECIPE, F.struct(F.lit(1).alias("kind"), json_text("_d", "recipe_id").alias("text"))).alias("step")).where(
+        "step.text is not null").distinct(), "steps")
+    searches = steps.where("step.kind = 0").groupBy(F.col("step.text").alias("term")).agg(F.count("*").alias("n_all"))
+    pairs = consecutive_pairs(steps, "session_id", ["event_timestamp", "event_id", "step"], "step").where(
+        "prev_value.kind = 0 and value.kind = 1")
+    opened = pairs.groupBy(F.col("prev_value.text").alias("term"), F.col("value.text").alias("recipe_id")).agg(
+        F.count("*").alias("n_searches"))
+    led = opened.groupBy("term").agg(F.sum("n_searches").alias("n_led"))
+    nowhere = searches.join(led, "term", "left").select(
+        "term", F.lit(None).cast("string").alias("recipe_id"),
+        (F.col("n_all") - F.coalesce("n_led", F.lit(0))).alias("n_searches")).where("n_searches > 0")
+    return opened.unionByName(nowhere)
+
+
 def device_mix_daily_frame(activity: DataFrame) -> DataFrame:
     a = activity.withColumn("device", json_text(parse_details("event_details"), "device"))
     per = (a.select("event_id", "session_id", "event_timestamp", "device").distinct()
@@ -480,6 +511,11 @@ def top_search_terms_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_search_terms_daily_frame(_a(spark, base_dir))
 
 
+def search_result_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recipes that visitors open after each search term."""
+    return search_result_clicks_frame(_a(spark, base_dir))
+
+
 def device_mix_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of each day's distinct events by device."""
     return device_mix_daily_frame(_a(spark, base_dir))

@@ -30,8 +30,6 @@ def build_session(app: str = "larder", master: str | None = None,
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
-        # Clickstream details may repeat a key.
-        "spark.sql.variant.allowDuplicateKeys": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -86,3 +84,8 @@ def materialize(df, purpose: str):
     path = new_work_dir(df.sparkSession, purpose)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def report_dir(spark: SparkSession) -> str:
+    """Where jobs write their tables unless they are told another folder."""
+    return f"{checkpoint_root(spark)}/reports"

@@ -1,6 +1,6 @@
-"""Table contracts and readers for the raw inputs."""
+"""Table contracts, readers for the raw inputs and the writer of report tables."""
 
 from larder.sources.schemas import SCHEMAS
-from larder.sources.tables import read_table, read_stream
+from larder.sources.tables import read_stream, read_table, write_table
 
-__all__ = ["SCHEMAS", "read_table", "read_stream"]
+__all__ = ["SCHEMAS", "read_stream", "read_table", "write_table"]

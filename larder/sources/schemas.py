@@ -41,6 +41,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "website_activity": _schema(
         ("event_id", _L), ("session_id", _S), ("event_timestamp", _TS),
         ("event_details", _S), ("received_at", _TS)),
+    "session_login": _schema(
+        ("login_id", _L), ("session_id", _S), ("customer_id", _L), ("login_at", _TS), ("method", _S)),
     # order tables in the TPC-H layout
     "customer": _schema(
         ("c_custkey", _L), ("c_name", _S), ("c_nationkey", _I), ("c_acctbal", _D),

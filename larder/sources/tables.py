@@ -8,6 +8,7 @@ readers return plain scans and leave projection to the caller's plan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.sources.schemas import SCHEMAS
 
@@ -33,3 +34,14 @@ def read_stream(spark: SparkSession, path: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
+
+
+def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Replace the table at ``path``, partitions that ``df`` no longer has included.
+
+    Rows of one partition go to as many tasks as their size asks for.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *(F.col(c) for c in partition_by))
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)

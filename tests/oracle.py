@@ -15,7 +15,7 @@ import larder.plans
 
 SQL_DIR = Path(larder.plans.__file__).resolve().parent / "sql"
 TABLES = ["us_cities", "customer_data", "customer_address", "customer_survey", "supplier_info", "recipe",
-          "website_activity", "customer", "orders", "lineitem", "part"]
+          "website_activity", "session_login", "customer", "orders", "lineitem", "part"]
 
 
 def oracle_names() -> list[str]:

@@ -3,22 +3,22 @@
 from datetime import datetime
 
 from larder.functions.clickstream import json_text, malformed_reason, parse_details
-from larder.jobs import write
 from larder.operators.sequences import consecutive_pairs
+from larder.sources import write_table
 
 
 def test_rerun_leaves_no_partition_of_lost_input(spark, tmp_path):
     path = str(tmp_path / "table")
     rows = spark.createDataFrame([(1, "mon"), (2, "tue")], "id int, day string")
-    write(rows, path, ("day",))
-    write(rows.where("day = 'tue'"), path, ("day",))
+    write_table(rows, path, ("day",))
+    write_table(rows.where("day = 'tue'"), path, ("day",))
     assert [r["id"] for r in spark.read.parquet(path).collect()] == [2]
 
 
 def test_text_after_an_object_is_malformed(spark):
     # Deliberately damaged details, made up for the test.
     texts = ['{"event":"search"}', '{"event":"search"} x', '{"event":"a"},{"event":"b"}', '{"event":"a"}}', '{"event":"a"}],["b"',
-             '{"event":"a"},"end"', '[1]', "null", "", '{"a":1,"a":2,"event":"z"}']
+             '{"event":"a"},"end"]', '[1]', "null", "", '{"a":1,"a":2,"event":"z"}']
     rows = spark.createDataFrame(list(enumerate(texts)), "i int, t string").withColumn("v", parse_details("t")).select(
         "i", json_text("v", "event").alias("event"), malformed_reason("t", "v").alias("reason")).orderBy("i").collect()
     assert [r["event"] for r in rows] == ["search"] + [None] * 8 + ["z"]
