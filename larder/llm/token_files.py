@@ -26,7 +26,6 @@ import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import cache
-from itertools import islice
 from typing import TYPE_CHECKING
 
 import numpy as np
@@ -52,7 +51,7 @@ DICTIONARY_DOC_BYTES = 4 << 10
 
 PACK_BYTES = 1 << 20
 ENCODED_AT_ONCE = 8 << 20
-_CACHED_WORDS = 800_000
+_CACHED_WORDS = 700_000
 _PIECES_AT_ONCE = 500
 
 PACK_SCHEMA = ("part int, number int, dictionary string, doc_ids array<long>, tokens array<long>, "
@@ -65,9 +64,10 @@ def _encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
-def _without_latest(cache: dict[str, bytes]) -> dict[str, bytes]:
-    """``cache`` within its bound; what was met first is mostly the frequent part."""
-    return dict(islice(cache.items(), _CACHED_WORDS // 2)) if len(cache) > _CACHED_WORDS else cache
+def _forget_latest(cache: dict[str, bytes]) -> None:
+    """Bring ``cache`` back to its bound; what was met first is mostly the frequent part."""
+    for _ in range(len(cache) - _CACHED_WORDS):
+        cache.popitem()
 
 
 def _piece_pattern(tokenizer: Tokenizer) -> str | None:
@@ -127,8 +127,8 @@ class Encoder:
             pa.array(["" if i in special else t for i, t in enumerate(texts)], pa.large_string()), "\n", " "), " ")
         # Each distinct word is looked up once, and its ids are copied to wherever it stands.
         words = split.flatten().dictionary_encode()
-        distinct, at = words.dictionary.to_pylist(), words.indices.to_numpy()
-        self.words = _without_latest(self.words)
+        distinct, at = words.dictionary.to_numpy(zero_copy_only=False).tolist(), words.indices.to_numpy()
+        _forget_latest(self.words)
         self._learn(set(distinct).difference(self.words))
         known = [self.words[w] for w in distinct]
         sizes = np.fromiter(map(len, known), np.int32, len(known)) // self.dtype.itemsize
@@ -177,7 +177,7 @@ class PieceEncoder:
         """Serialized ids of each word; words hold no white space and aren't empty."""
         other = iter(self.normalizer.normalize_str(" ".join(w for w in words if not w.isascii())).split(" "))
         pieces = self.pattern.findall(" ".join(w.lower() if w.isascii() else next(other) for w in words))
-        self.known = _without_latest(self.known)
+        _forget_latest(self.known)
         self._learn(list(set(pieces).difference(self.known, " ")))
         encoded, word = [], b""
         for piece in pieces:
