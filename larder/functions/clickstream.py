@@ -20,20 +20,32 @@ SAVE_RECIPE = "save_recipe"
 ADD_TO_CART = "add_to_cart"
 
 
-def parse_details(c: ColumnOrName) -> Column:
-    """The one JSON document that the text holds; NULL if anything follows it.
+def _mark(text: Column) -> Column:
+    return F.hex(F.xxhash64(text))
+
 
-    The parser ignores what comes after a document, so the text is read as the
-    first of exactly two array elements. The second is a hash of the text, which
-    no text can hold itself. Of a key that repeats, the last value counts; Spark
-    reads such details only under a setting of the session, which is made here.
+def parse_framed(c: ColumnOrName) -> Column:
+    """The text parsed as the first element of an array, for :func:`unframed`.
+
+    The parser ignores what comes after a document. A second element, a hash of
+    the text that no text can hold itself, shows whether anything did. Of a key that
+    repeats, the last value counts; Spark reads such details only under a
+    setting of the session, which is made here.
     """
     SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    mark = F.hex(F.xxhash64(col(c)))
-    framed = F.try_parse_json(F.concat(F.lit("["), col(c), F.lit(',"'), mark, F.lit('"]')))
-    alone = (F.try_variant_get(framed, "$[1]", "string") == mark) & \
-        F.try_variant_get(framed, "$[2]", "variant").isNull()
-    return F.when(alone, F.try_variant_get(framed, "$[0]", "variant"))
+    return F.try_parse_json(F.concat(F.lit("["), col(c), F.lit(',"'), _mark(col(c)), F.lit('"]')))
+
+
+def unframed(framed: ColumnOrName, c: ColumnOrName) -> Column:
+    """The one JSON document that the text ``c`` holds; NULL if anything follows it."""
+    alone = (F.try_variant_get(col(framed), "$[1]", "string") == _mark(col(c))) & \
+        F.try_variant_get(col(framed), "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(col(framed), "$[0]", "variant"))
+
+
+def parse_details(c: ColumnOrName) -> Column:
+    """The one JSON document that the text holds; NULL if anything follows it."""
+    return unframed(parse_framed(c), c)
 
 
 def json_text(variant: ColumnOrName, key: str) -> Column:

@@ -14,18 +14,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.clickstream import SEARCH, VIEW_RECIPE, json_text, parse_details
+from larder.functions.clickstream import SEARCH, VIEW_RECIPE, json_text, parse_framed, unframed
 from larder.functions.timecols import whole_seconds_between
 
 EVENT_KEY = ["event_id", "session_id", "event_timestamp", "event_type", "recipe_id"]
 
 
+def with_details(activity: DataFrame, name: str = "_d") -> DataFrame:
+    """Add the parsed ``event_details`` as ``name``.
+
+    The text is parsed in a generator, into which the planner moves neither
+    filters nor projections: each use of a parsed field would otherwise parse every row once more.
+    """
+    return activity.withColumn("_framed", F.explode(F.array(parse_framed("event_details")))).withColumn(
+        name, unframed("_framed", "event_details")).drop("_framed")
+
+
 def with_parsed_details(activity: DataFrame) -> DataFrame:
     """Add ``event_type`` and ``recipe_id`` read from ``event_details``."""
-    parsed = activity.withColumn("_details", parse_details("event_details"))
-    return (parsed.withColumn("event_type", json_text("_details", "event"))
-                  .withColumn("recipe_id", json_text("_details", "recipe_id"))
-                  .drop("_details"))
+    return with_details(activity).withColumn("event_type", json_text("_d", "event")).withColumn(
+        "recipe_id", json_text("_d", "recipe_id")).drop("_d")
 
 
 def distinct_events(activity: DataFrame) -> DataFrame:

@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.clickstream import SEARCH, VIEW_RECIPE, is_json_object, json_is_string, json_text, parse_details
+from larder.functions.clickstream import SEARCH, VIEW_RECIPE, is_json_object, json_is_string, json_text
 from larder.functions.text import search_term
 from larder.functions.timecols import whole_seconds_between
-from larder.operators.clickstream import with_parsed_details
+from larder.operators.clickstream import with_details, with_parsed_details
 from larder.sources import read_table
 
 # log2 of the sketch's bucket count: relative error about 0.8%.
@@ -33,7 +33,7 @@ def approx_daily_distinct_sessions_frame(activity: DataFrame) -> DataFrame:
 
 
 def approx_distinct_search_terms_frame(activity: DataFrame) -> DataFrame:
-    a = activity.withColumn("_d", parse_details("event_details"))
+    a = with_details(activity)
     terms = a.where(is_json_object("event_details", "_d") & (json_text("_d", "event") == SEARCH) &
                     json_is_string("_d", "query")) \
              .select(F.to_date("event_timestamp").alias("event_day"),

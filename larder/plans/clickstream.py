@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.clickstream import (ADD_TO_CART, SAVE_RECIPE, SEARCH, VIEW_RECIPE, is_json_object,
-                                          json_is_string, json_text, malformed_reason, parse_details)
+                                          json_is_string, json_text, malformed_reason)
 from larder.functions.text import search_term
 from larder.functions.timecols import epoch_micros, hour_start, week_start, whole_seconds_between
 from larder.operators.clickstream import (daily_favorite, daily_session_metrics, distinct_events,
-                                          session_stats, with_parsed_details)
+                                          session_stats, with_details)
 from larder.operators.ranking import top_n_per_group
 from larder.operators.sequences import consecutive_pairs, set_pairs_with_support
 from larder.operators.sizing import broadcast_if_small
@@ -266,7 +266,7 @@ def recipe_cooccurrence_frame(activity: DataFrame, min_sessions: int = MIN_PAIR_
 
 
 def top_search_terms_daily_frame(activity: DataFrame, n: int = TOP_TERMS) -> DataFrame:
-    a = activity.withColumn("_d", parse_details("event_details"))
+    a = with_details(activity)
     searches = a.where(is_json_object("event_details", "_d") &
                        (json_text("_d", "event") == SEARCH) & json_is_string("_d", "query"))
     distinct = searches.select("event_id", "session_id", "event_timestamp",
@@ -283,7 +283,7 @@ def search_result_clicks_frame(activity: DataFrame) -> DataFrame:
     A search leads to a recipe if the next search or view of its session is a
     view. Searches that end a session have no next one; they are what is left of all searches.
     """
-    details = activity.where(F.col("session_id").isNotNull()).withColumn("_d", parse_details("event_details")).where(
+    details = with_details(activity.where(F.col("session_id").isNotNull())).where(
         is_json_object("event_details", "_d"))
     event, query = json_text("_d", "event"), json_text("_d", "query")
     is_search = (event == SEARCH) & json_is_string("_d", "query")
@@ -304,7 +304,7 @@ def search_result_clicks_frame(activity: DataFrame) -> DataFrame:
 
 
 def device_mix_daily_frame(activity: DataFrame) -> DataFrame:
-    a = activity.withColumn("device", json_text(parse_details("event_details"), "device"))
+    a = with_details(activity).withColumn("device", json_text("_d", "device"))
     per = (a.select("event_id", "session_id", "event_timestamp", "device").distinct()
             .groupBy(_day(), "device").agg(F.count("*").alias("n_events")))
     total = F.sum("n_events").over(Window.partitionBy("event_day"))
@@ -313,8 +313,7 @@ def device_mix_daily_frame(activity: DataFrame) -> DataFrame:
 
 def quarantine_frame(activity: DataFrame) -> DataFrame:
     """Raw rows whose details are not a usable JSON object, with the reason."""
-    reason = malformed_reason("event_details", parse_details("event_details"))
-    return activity.withColumn("reason", reason).where(F.col("reason").isNotNull()) \
+    return with_details(activity).withColumn("reason", malformed_reason("event_details", "_d")).where(F.col("reason").isNotNull()) \
                    .select("event_id", "session_id", "event_timestamp", "event_details", "received_at", "reason")
 
 
@@ -322,7 +321,7 @@ def events_with_arrival(activity: DataFrame) -> DataFrame:
     """Every distinct event, malformed rows included (their type and recipe are
     NULL), with ``event_day`` and the earliest ``received_at`` among its
     well-formed copies (NULL when every copy is malformed)."""
-    parsed = activity.withColumn("_d", parse_details("event_details"))
+    parsed = with_details(activity)
     typed = parsed.select("event_id", "session_id", "event_timestamp",
                           json_text("_d", "event").alias("event_type"),
                           json_text("_d", "recipe_id").alias("recipe_id"),

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.clickstream import json_text, malformed_reason, parse_details
-from larder.operators.clickstream import EVENT_KEY, session_stats
+from larder.functions.clickstream import json_text, malformed_reason
+from larder.operators.clickstream import EVENT_KEY, session_stats, with_details
 from larder.plans.clickstream import daily_session_report_of_events
 from larder.session import materialize, report_dir
 from larder.sources import read_table, write_table
@@ -24,7 +24,7 @@ def build_clickstream_tables(activity: DataFrame, recipe: DataFrame, folder: str
     how many there are, how many are malformed, became events or repeat those,
     how many sessions began that day, and whether the report covers it.
     """
-    details = activity.withColumn("_d", parse_details("event_details"))
+    details = with_details(activity)
     reason = malformed_reason("event_details", "_d")
     parsed = materialize(details.select(
         "event_id", "session_id", "event_timestamp", "received_at", json_text("_d", "event").alias("event_type"),
