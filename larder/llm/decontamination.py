@@ -217,4 +217,4 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     """``docs`` without documents that hold a benchmark passage; rows without an id stay."""
     found = materialize(benchmark_passages(docs.where(F.col(id_col).isNotNull()), benchmark, id_col).select(
         F.col("id").alias("_found")).distinct(), "contaminated")
-    return docs.join(found, F.col(id_col) == F.col("_found"), "left_anti")
+    return docs.join(found, docs[id_col] == found["_found"], "left_anti")

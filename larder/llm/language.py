@@ -229,4 +229,4 @@ def drop_unknown_language(docs: DataFrame) -> DataFrame:
     found = identify_language(document_records(docs.where("doc_id IS NOT NULL")), TrigramModel.fit(docs))
     unknown = materialize(found.where(F.col("language") == UNKNOWN).select(
         F.col("id").alias("_unknown")).distinct(), "unknown")
-    return docs.join(unknown, F.col("doc_id") == F.col("_unknown"), "left_anti")
+    return docs.join(unknown, docs["doc_id"] == unknown["_unknown"], "left_anti")

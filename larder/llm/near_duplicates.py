@@ -329,5 +329,5 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.min("group_id").alias("_group"), F.count("*").alias("_rows"))
     verdicts = materialize(groups.where("_id != _group OR _rows > 1"), "verdicts")
     repeated = verdicts.where("_id = _group").select("_id")
-    return docs.join(verdicts, F.col(id_col) == F.col("_id"), "left_anti").unionByName(
-        named.join(repeated, F.col(id_col) == F.col("_id"), "left_semi").dropDuplicates([id_col]))
+    return docs.join(verdicts, docs[id_col] == verdicts["_id"], "left_anti").unionByName(
+        named.join(repeated, named[id_col] == repeated["_id"], "left_semi").dropDuplicates([id_col]))
