@@ -77,6 +77,13 @@ class PageTree(HTMLParser):
         self.feed(html)
         self.close()
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip a section of a kind that is not known up to its first closing bracket, as browsers do."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.rawdata.find(">", i) + 1 or -1
+
     def _close_to(self, depth: int) -> None:
         for element in self.open[depth:]:
             self.hidden -= self.tags[element] in HIDDEN
