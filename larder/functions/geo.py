@@ -20,11 +20,6 @@ METRES_PER_MILE = 1609.0
 METRES_PER_KM = 1000.0
 
 
-def make_point(lon: ColumnOrName, lat: ColumnOrName) -> Column:
-    """A point struct, longitude first."""
-    return F.struct(col(lon).alias("lon"), col(lat).alias("lat"))
-
-
 def great_circle_m(lat1: ColumnOrName, lon1: ColumnOrName,
                    lat2: ColumnOrName, lon2: ColumnOrName) -> Column:
     """Haversine distance in metres; NULL when any coordinate is NULL.
