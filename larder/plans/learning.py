@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from larder.functions.clickstream import VIEW_RECIPE
 from larder.operators.clickstream import distinct_events
 from larder.operators.ranking import top_n_per_group
+from larder.operators.scoring import best_sums, distinct_sets, level
 from larder.operators.sequences import distinct_members, pairs_from_members
 from larder.operators.sizing import broadcast_if_small
 from larder.session import materialize
@@ -58,37 +59,39 @@ def recommend_for_sessions(feedback: DataFrame, n: int = RECOMMENDATIONS) -> Dat
     the cosine of the two recipes' session sets, drawn toward the cosine that
     chance would give them, the more so the fewer sessions they share.
     Recipes viewed by the most sessions, with score 0, fill up the list; a
-    session gets fewer than ``n`` only if fewer recipes are left to it. Each
-    viewed recipe brings all recipes it shares a session with, and each
-    session ``n`` popular ones and one more per viewed recipe.
+    session gets fewer than ``n`` only if fewer recipes are left to it.
+    Sessions that viewed the same recipes share one list.
     """
     viewed = distinct_members(feedback, "session_id", "recipe_id")
     n_sessions = viewed.select("session_id").distinct().count()
     shared = F.col("n_shared_sessions")
     # The cosine is shared / root, and chance lets the two share root ** 2 / n_sessions.
     chance = shared / F.col("cosine") / F.lit(max(1, n_sessions))
-    similar = materialize(recipe_pairs(viewed, 1).select(
-        "recipe_id", "similar_recipe_id",
-        ((shared * F.col("cosine") + CHANCE_SESSIONS * chance) / (shared + CHANCE_SESSIONS)).alias("score")), "similar")
-    from_similar = viewed.join(broadcast_if_small(similar), "recipe_id").select(
-        "session_id", F.col("similar_recipe_id").alias("recipe_id"), "score",
-        F.lit(None).cast("long").alias("place"))
+    similar = recipe_pairs(viewed, 1).select(
+        F.col("recipe_id").alias("member"), F.col("similar_recipe_id").alias("item"),
+        ((shared * F.col("cosine") + CHANCE_SESSIONS * chance) / (shared + CHANCE_SESSIONS)).alias("score"))
+
+    same = materialize(distinct_sets(viewed, "session_id", "recipe_id"), "same-views")
+    sets = materialize(viewed.join(same.where("session_id = set_id"), "session_id").select(
+        "set_id", F.col("recipe_id").alias("member")), "view-sets")
+    from_similar = best_sums(sets, similar, n).select(
+        "set_id", F.col("item").alias("recipe_id"), "score", F.lit(None).cast("long").alias("place"))
 
     sessions = viewed.groupBy("recipe_id").agg(F.count("*").alias("_sessions"))
     places = numbered(sessions.orderBy(F.col("_sessions").desc(), "recipe_id"), "place").select("recipe_id", "place")
     # Of the first n + v popular recipes, a session that viewed v has not viewed n at least.
-    wanted = viewed.groupBy("session_id").agg(F.count("*").alias("_v")).select(
-        "session_id", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_v") + n)).alias("place"))
+    wanted = sets.groupBy("set_id").agg(F.count("*").alias("_v")).select(
+        "set_id", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_v") + n)).alias("place"))
     popular = wanted.join(broadcast_if_small(places), "place").select(
-        "session_id", "recipe_id", F.lit(0.0).alias("score"), "place")
+        "set_id", "recipe_id", F.lit(0.0).alias("score"), "place")
 
-    # Viewed recipes are marked in the same aggregate, which spares a join of all scores.
-    seen = viewed.select("session_id", "recipe_id", F.lit(0.0).alias("score"), F.lit(0).cast("long").alias("place"))
-    unseen = from_similar.unionByName(popular).unionByName(seen).groupBy("session_id", "recipe_id").agg(
+    # Viewed recipes are marked in the same aggregate, which spares another join.
+    seen = sets.select("set_id", F.col("member").alias("recipe_id"), F.lit(0.0).alias("score"),
+                       F.lit(0).cast("long").alias("place"))
+    unseen = from_similar.unionByName(popular).unionByName(seen).groupBy("set_id", "recipe_id").agg(
         F.sum("score").alias("score"), F.min("place").alias("place")).where("place IS NULL OR place > 0")
-    # Sums of doubles may differ in their last digits from run to run.
-    order = [F.round("score", 9).desc(), F.col("place").asc_nulls_last(), F.col("recipe_id").asc()]
-    return top_n_per_group(unseen, ["session_id"], order, n, "rank").select(
+    order = [level("score").desc(), F.col("place").asc_nulls_last(), F.col("recipe_id").asc()]
+    return top_n_per_group(unseen, ["set_id"], order, n, "rank").join(same, "set_id").select(
         "session_id", F.col("rank").cast("int"), "recipe_id", "score")
 
 
