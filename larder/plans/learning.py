@@ -22,9 +22,7 @@ SEASON_HALF_LIFE = 56.0
 # Pseudo-observations pulling each weekday factor toward 1.
 WEEKDAY_SHRINK = 4.0
 POPULAR_SHARE = 0.01
-# Sessions two recipes must share before one is listed as similar to the other.
-MIN_SHARED_SESSIONS = 5
-# Sessions' worth of chance mixed into the similarity of two recipes for recommendations.
+# Sessions' worth of chance mixed into the similarity of two recipes.
 CHANCE_SESSIONS = 5
 
 
@@ -55,21 +53,15 @@ def recommend_for_sessions(feedback: DataFrame, n: int = RECOMMENDATIONS) -> Dat
     among those that it has not viewed.
 
     A recipe's score is the sum of its similarities to the session's recipes,
-    over all recipes that any session viewed together with them. Similarity is
-    the cosine of the two recipes' session sets, drawn toward the cosine that
-    chance would give them, the more so the fewer sessions they share.
+    over all recipes that any session viewed together with them; see
+    :func:`recipe_pairs` for the similarity.
     Recipes viewed by the most sessions, with score 0, fill up the list; a
     session gets fewer than ``n`` only if fewer recipes are left to it.
     Sessions that viewed the same recipes share one list.
     """
     viewed = distinct_members(feedback, "session_id", "recipe_id")
-    n_sessions = viewed.select("session_id").distinct().count()
-    shared = F.col("n_shared_sessions")
-    # The cosine is shared / root, and chance lets the two share root ** 2 / n_sessions.
-    chance = shared / F.col("cosine") / F.lit(max(1, n_sessions))
-    similar = recipe_pairs(viewed, 1).select(
-        F.col("recipe_id").alias("member"), F.col("similar_recipe_id").alias("item"),
-        ((shared * F.col("cosine") + CHANCE_SESSIONS * chance) / (shared + CHANCE_SESSIONS)).alias("score"))
+    similar = recipe_pairs(viewed).select(
+        F.col("recipe_id").alias("member"), F.col("similar_recipe_id").alias("item"), "score")
 
     same = materialize(distinct_sets(viewed, "session_id", "recipe_id"), "same-views")
     sets = materialize(viewed.join(same.where("session_id = set_id"), "session_id").select(
@@ -95,17 +87,17 @@ def recommend_for_sessions(feedback: DataFrame, n: int = RECOMMENDATIONS) -> Dat
         "session_id", F.col("rank").cast("int"), "recipe_id", "score")
 
 
-def recipe_neighbours(members: DataFrame, n: int, min_shared: int) -> DataFrame:
-    """``recipe_id, rank, similar_recipe_id, n_shared_sessions, cosine`` over
-    distinct ``(session_id, recipe_id)`` members; see :func:`similar_recipes`."""
-    order = [F.col("cosine").desc(), F.col("n_shared_sessions").desc(), F.col("similar_recipe_id").asc()]
-    return top_n_per_group(recipe_pairs(members, min_shared), ["recipe_id"], order, n, "rank")
+def recipe_pairs(members: DataFrame) -> DataFrame:
+    """``recipe_id, similar_recipe_id, n_shared_sessions, cosine, score`` of all
+    recipes that share a session, each pair in both directions, over distinct
+    ``(session_id, recipe_id)`` members.
 
-
-def recipe_pairs(members: DataFrame, min_shared: int) -> DataFrame:
-    """``recipe_id, similar_recipe_id, n_shared_sessions, cosine`` of all recipes
-    that share ``min_shared`` sessions, each pair in both directions."""
-    pairs = pairs_from_members(members, "session_id", "recipe_id", min_shared)
+    The cosine is that of the two recipes' session sets. The score draws it
+    toward the cosine that chance would give them, the more so the fewer
+    sessions they share, so one shared session doesn't make two rare recipes alike.
+    """
+    pairs = pairs_from_members(members, "session_id", "recipe_id", 1)
+    n_sessions = members.select("session_id").distinct().count()
     # Each pair once in both directions, from a single pass over the pair count.
     directions = F.explode(F.array(F.struct(F.col("item_a").alias("r"), F.col("item_b").alias("s")),
                                    F.struct(F.col("item_b").alias("r"), F.col("item_a").alias("s"))))
@@ -113,33 +105,34 @@ def recipe_pairs(members: DataFrame, min_shared: int) -> DataFrame:
         F.col("_d.r").alias("recipe_id"), F.col("_d.s").alias("similar_recipe_id"), "n_sessions")
     support = broadcast_if_small(members.groupBy("recipe_id").agg(F.count("*").alias("n_a")))
     other = support.select(F.col("recipe_id").alias("similar_recipe_id"), F.col("n_a").alias("n_b"))
+    shared = F.col("n_sessions")
+    root = F.sqrt(F.col("n_a").cast("double") * F.col("n_b"))
+    chance = root / max(1, n_sessions)
     return both.join(support, "recipe_id").join(other, "similar_recipe_id").select(
-        "recipe_id", "similar_recipe_id", F.col("n_sessions").alias("n_shared_sessions"),
-        (F.col("n_sessions") / F.sqrt(F.col("n_a").cast("double") * F.col("n_b"))).alias("cosine"))
+        "recipe_id", "similar_recipe_id", shared.alias("n_shared_sessions"), (shared / root).alias("cosine"),
+        ((shared * (shared / root) + CHANCE_SESSIONS * chance) / (shared + CHANCE_SESSIONS)).alias("score"))
 
 
-def similar_recipes(activity: DataFrame, recipe: DataFrame, n: int = RECOMMENDATIONS,
-                    min_shared: int = MIN_SHARED_SESSIONS) -> DataFrame:
+def similar_recipes(activity: DataFrame, recipe: DataFrame, n: int = RECOMMENDATIONS) -> DataFrame:
     """``recipe_id, rank, similar_recipe_id, similar_recipe_name,
-    n_shared_sessions, cosine``: for each catalogue recipe, the ``n`` catalogue
-    recipes most often viewed in the same sessions.
-
-    Similarity is the cosine of the two recipes' session sets,
-    ``shared / sqrt(sessions(a) * sessions(b))``, over pairs shared by at
-    least ``min_shared`` sessions; ties go to more shared sessions, then the
-    smaller recipe id. Only qualifying pairs are formed, by the same blocked
-    pair count as the co-occurrence report, never every pair of recipes.
+    n_shared_sessions, cosine, score``: for each catalogue recipe, the ``n``
+    catalogue recipes most alike by the sessions that viewed them.
+
+    The order is that of the score of :func:`recipe_pairs`; ties go to more
+    shared sessions, then the smaller recipe id. Every recipe that was viewed
+    beside another has a row.
     """
     views = distinct_events(activity).where(
         (F.col("event_type") == VIEW_RECIPE) & F.col("recipe_id").isNotNull() & F.col("session_id").isNotNull())
     catalogue = broadcast_if_small(recipe.select("recipe_id"))
     members = distinct_members(views.join(catalogue, "recipe_id", "left_semi"), "session_id", "recipe_id")
-    top = recipe_neighbours(members, n, min_shared)
+    order = [level("score").desc(), F.col("n_shared_sessions").desc(), F.col("similar_recipe_id").asc()]
+    top = top_n_per_group(recipe_pairs(members), ["recipe_id"], order, n, "rank")
     names = broadcast_if_small(recipe.select(F.col("recipe_id").alias("similar_recipe_id"),
                                              F.col("recipe_name").alias("similar_recipe_name")))
     return top.join(names, "similar_recipe_id", "left").select(
         "recipe_id", F.col("rank").cast("int"), "similar_recipe_id", "similar_recipe_name",
-        "n_shared_sessions", "cosine")
+        "n_shared_sessions", "cosine", "score")
 
 
 def daily_view_counts(activity: DataFrame) -> DataFrame:
