@@ -77,9 +77,9 @@ LICENSES = [
     ("ruby", "ruby", "ruby", r"ruby license"),
     ("openssl", "openssl", "openssl", r"openssl license"),
     ("ofl-1.1", "ofl", "ofl 1 1", r"(?:sil )?ofl(?: (?:version |v)?1 1)?"),
-    ("ofl-font", "font", "ofl 1 1", r"(?:sil )?open font license(?: (?:version |v)?1 1)?"),
+    ("ofl-1.1", "font", "ofl 1 1", r"(?:sil )?open font license(?: (?:version |v)?1 1)?"),
     ("odbl-1.0", "odbl", "odbl 1 0", r"odbl(?: (?:version |v)?1 0)?"),
-    ("odbl-database", "database", "odbl 1 0", r"open database license(?: (?:version |v)?1 0)?"),
+    ("odbl-1.0", "database", "odbl 1 0", r"open database license(?: (?:version |v)?1 0)?"),
     ("odc-by-1.0", "odc", "odc by 1 0", r"odc attribution license"),
     ("odc-by-1.0", "commons", "odc by 1 0", r"open data commons attribution license"),
     ("pddl-1.0", "pddl", "pddl 1 0", r"pddl"),
@@ -120,6 +120,18 @@ FORMS = [
     (1, 0.8, "(?:license|licence) {id}|{id} (?:license|licence)"),
 ]
 
+# Licenses that are mostly named by their initials, with their versions: "GPLv2", "LGPL 2.1 or later", "the MPL".
+INITIALS = {
+    "gpl": ["1.0", "2.0", "3.0"],
+    "lgpl": ["2.0", "2.1", "3.0"],
+    "agpl": ["3.0"],
+    "gfdl": ["1.2", "1.3"],
+    "mpl": ["1.1", "2.0"],
+    "epl": ["1.0", "2.0"],
+    "cddl": ["1.0", "1.1"],
+    "eupl": ["1.1", "1.2"],
+}
+
 # Other statements about rights: label, keyword, priority, confidence and words.
 NOTICES = [
     ("copyright", "copyright", 1, 0.6, r"copyright (?:c )?(?:19|20)\d\d"),
@@ -127,6 +139,7 @@ NOTICES = [
     ("proprietary", "proprietary", 1, 0.7, r"proprietary and confidential|proprietary license"),
     ("no-redistribution", "redistribution", 1, 0.7, r"redistribution (?:is )?(?:prohibited|not permitted|forbidden)"),
     ("permission-granted", "permission", 1, 0.8, r"permission is hereby granted free of charge"),
+    ("bsd", "bsd", 1, 0.8, r"bsd (?:style )?licen[cs]ed?"),
     ("as-is", "warranty", 1, 0.6, r"as is without warranty of any kind"),
 ]
 
@@ -145,6 +158,19 @@ def _whole_words(words: str) -> re.Pattern:
     return re.compile(rf"(?<![^ ])(?:{words})(?![^ ])")
 
 
+def _initials() -> Iterator[tuple[str, str, int, float, str]]:
+    """Label, keyword, priority, confidence and words of the licenses named by initials."""
+    for name, versions in INITIALS.items():
+        yield name, name, 1, 0.7, name
+        for version in versions:
+            major, minor = version.split(".")
+            rest = "(?: 0)?" if minor == "0" else f" {minor}"
+            rest += "(?: only| or (?:any )?later(?: version)?)?"
+            yield f"{name}-{version}", name, 2, 0.9, f"{name} (?:version |v ?)?{major}{rest}"
+            for joined in (f"{name}v{major}", f"{name}{major}"):
+                yield f"{name}-{version}", joined, 2, 0.9, joined + rest
+
+
 def rules() -> list[Rule]:
     """All rules, highest priority first."""
     found = [Rule(label, keyword, 0, 1.0, _whole_words(phrase), True)
@@ -153,7 +179,7 @@ def rules() -> list[Rule]:
                    _whole_words(form.format(id=short, name=name)))
               for priority, confidence, form in FORMS for label, keyword, short, name in LICENSES]
     found += [Rule(label, keyword, priority, confidence, _whole_words(words))
-              for label, keyword, priority, confidence, words in NOTICES]
+              for label, keyword, priority, confidence, words in [*_initials(), *NOTICES]]
     return sorted(found, key=lambda r: -r.priority)
 
 
