@@ -74,23 +74,26 @@ def daily_session_report_all_days_frame(activity: DataFrame, recipe: DataFrame)
                       F.col("recipe_name").alias("favorite_recipe"), "recipe_id")
 
 
-SESSION_SALTS = 32
-
-
 def daily_searches_before_view_frame(activity: DataFrame) -> DataFrame:
-    events = distinct_events(activity).where(F.col("session_id").isNotNull())
-    first_view = (events.where(F.col("event_type") == VIEW_RECIPE).groupBy("session_id")
-                        .agg(F.min("event_timestamp").alias("first_view")))
-    searches = events.where(F.col("event_type") == SEARCH).select("session_id", "event_timestamp")
-    # Each session's searches are spread over several join keys, as one session may hold a tenth of all rows.
-    salted = searches.withColumn("_salt", F.pmod(F.xxhash64("event_timestamp"), F.lit(SESSION_SALTS)).cast("int"))
-    repeated = first_view.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SESSION_SALTS - 1))))
-    before = (salted.join(repeated, ["session_id", "_salt"])
-                      .where(F.col("event_timestamp") < F.col("first_view"))
-                      .groupBy("session_id").agg(F.count("*").alias("n_before")))
-    per_session = first_view.join(before, "session_id", "left") \
-                            .select(_day("first_view"), F.coalesce("n_before", F.lit(0)).alias("n_before"))
-    return per_session.groupBy("event_day").agg(
+    """Per day of a session's first recipe view: sessions, and the mean and
+    largest number of searches before that view.
+
+    One session may hold a tenth of all rows, so searches are counted within
+    each hour of a session first. Only these counts meet by session.
+    """
+    kind, time = F.col("event_type"), F.col("event_timestamp")
+    events = distinct_events(activity).where(F.col("session_id").isNotNull() & kind.isin(SEARCH, VIEW_RECIPE))
+    hour = ["session_id", "_hour"]
+    first_in_hour = F.min(F.when(kind == VIEW_RECIPE, time)).over(Window.partitionBy(*hour))
+    hours = events.withColumn("_hour", hour_start("event_timestamp")).withColumn("_view", first_in_hour).groupBy(*hour).agg(
+        F.min("_view").alias("_view"), F.max(kind == VIEW_RECIPE).alias("_viewed"),
+        F.count_if((kind == SEARCH) & (F.col("_view").isNull() | (time < F.col("_view")))).alias("_searches"))
+    first_view = F.min("_view").over(Window.partitionBy("session_id"))
+    until_view = F.when(F.col("_hour") <= hour_start("first_view"), F.col("_searches"))
+    per_session = hours.withColumn("first_view", first_view).groupBy("session_id").agg(
+        F.min("first_view").alias("first_view"), F.max("_viewed").alias("_viewed"),
+        F.coalesce(F.sum(until_view), F.lit(0)).alias("n_before")).where("_viewed")
+    return per_session.groupBy(_day("first_view")).agg(
         F.count("*").alias("n_sessions"),
         F.avg("n_before").alias("avg_searches_before_view"),
         F.max("n_before").alias("max_searches_before_view"))

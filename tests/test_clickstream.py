@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from larder.operators.clickstream import daily_favorite, distinct_events, session_stats
 from larder.operators.sequences import consecutive_pairs, set_pairs_with_support
-from larder.plans.clickstream import daily_session_report_frame
+from larder.plans.clickstream import daily_searches_before_view_frame, daily_session_report_frame
 
 SCHEMA = "event_id long, session_id string, event_timestamp timestamp_ntz, event_details string, received_at timestamp_ntz"
 
@@ -51,6 +51,19 @@ def test_session_stats_ratio_and_midnight(spark):
     assert st[None].n_events == 1
 
 
+def test_searches_before_the_first_view_are_counted_without_a_join(spark, capsys):
+    # Made-up clickstream: "a" searches in three hours before its first view, "b" only at and after it, "c" never views.
+    times = {"a": ([ts(8), ts(8, 30), ts(9), ts(10, 5), ts(10, 10), ts(10, 20), ts(11)], [ts(10, 10), ts(12)]),
+             "b": ([ts(9), ts(9, 1)], [ts(9)]), "c": ([ts(9)], [])}
+    rows = [(i, session, t, '{"event":"%s"}' % kind, t) for session, both in times.items()
+            for kind, group in zip(("search", "view_recipe"), both) for i, t in enumerate(group, 100 * len(kind))]
+    out = daily_searches_before_view_frame(activity(spark, rows))
+    assert [tuple(r) for r in out.collect()] == [(dt.date(2026, 3, 1), 2, 2.0, 4)]
+    # A joined list of sessions may be sent whole to every task, however many sessions there are.
+    out.explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_daily_report_skips_day_without_known_favorite(spark):
     rows = [(1, "a", ts(9, day=1), '{"event":"view_recipe","recipe_id":"r1"}', ts(9, day=1)),
             (2, "b", ts(9, day=2), '{"event":"view_recipe","recipe_id":"zz"}', ts(9, day=2)),
