@@ -1,13 +1,16 @@
 """Geocoding, nearest-site search against brute force, anchors and region rules."""
 
+import functools
 import math
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from larder.operators import geo
 from larder.operators.geo import (attach_anchor, greatest_separation, k_nearest_sites, nearest_site_per_key,
                                   region_predicate)
+from larder.operators.sizing import deal_out
 
 R = 6_371_000.0
 
@@ -114,3 +117,12 @@ def test_greatest_separation_matches_brute_force(spark):
     for k, (n, d) in want.items():
         assert got[k][0] == n
         assert got[k][1] == pytest.approx(d, rel=1e-9, abs=1e-3), k
+
+
+def test_a_task_searches_sites_for_a_bounded_number_of_locations(spark, monkeypatch):
+    monkeypatch.setattr(geo, "deal_out", functools.partial(deal_out, rows=100))
+    places = spark.range(2000).select("id", (F.col("id") % 7).cast("double").alias("lat"), F.lit(0.0).alias("long"))
+    sites = spark.range(9).select(F.col("id").alias("site_id"), F.col("id").cast("double").alias("lat"), F.lit(0.0).alias("long"))
+    found = geo.nearest_site_per_key(places, sites, "id", 3)
+    per_task = found.groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
+    assert per_task[0] == 6000 and per_task[1] <= 3 * 200
