@@ -15,12 +15,15 @@ from larder.functions.timecols import week_start
 from larder.operators.clickstream import distinct_events
 from larder.operators.components import connected_components
 from larder.operators.ranking import with_row_number
+from larder.operators.sizing import broadcast_if_small, deal_out
 from larder.plans.customers import active_answers
 from larder.plans.locations import geocode_customers_report
 from larder.session import materialize, report_dir
 from larder.sources import read_table, write_table
 
 MAILED_RECIPES = 3
+# Ranked lists of candidate recipes that one task makes.
+LISTS_PER_TASK = 500
 
 
 def signed_in_sessions(logins: DataFrame) -> DataFrame:
@@ -90,12 +93,27 @@ def preference_recipe_affinity_report(activity: DataFrame, logins: DataFrame, su
         "preference", F.col("view_rank").cast("long").alias("view_rank"), "recipe_id", "recipe_name", "n_views", "n_sessions")
 
 
+def ranked_candidates(lists: DataFrame, tags: DataFrame, per_task: int = LISTS_PER_TASK) -> DataFrame:
+    """``list_id, place, recipe_id, n_matches``: the first ``length`` recipes that fit the
+    preferences ``held`` of each list, from ``tags`` with ``recipe_id, tag, n_views``.
+
+    A list meets a good part of the catalogue, so a task gets a bounded number of lists.
+    """
+    matches = deal_out(lists, "list_id", per_task).select("list_id", "length", F.explode("held").alias("tag")).join(
+        broadcast_if_small(tags), "tag").groupBy("list_id", "recipe_id").agg(
+        F.count("*").alias("n_matches"), F.max("n_views").alias("n_views"), F.max("length").alias("length"))
+    order = [F.desc("n_matches"), F.coalesce("n_views", F.lit(0)).desc(), F.asc("recipe_id")]
+    return with_row_number(matches, ["list_id"], order, "place").where(F.col("place") <= F.col("length")).select(
+        "list_id", "place", "recipe_id", "n_matches")
+
+
 def menu_mailing_report(customer_data: DataFrame, addresses: DataFrame, cities: DataFrame, survey: DataFrame,
                         recipe: DataFrame, activity: DataFrame, logins: DataFrame, n: int = MAILED_RECIPES) -> DataFrame:
     """The ``n`` best recipes for each customer who can order, by matching preferences and popularity.
 
     Customers with the same preferences share one ranked list of candidates.
-    Of it, a customer who has viewed v recipes needs the first n + v at most.
+    Of it, a customer who has viewed v recipes needs the first n + v at most,
+    so no list goes further than one of its customers needs.
     """
     preferences = held_preferences(survey).groupBy("customer_id").agg(F.array_sort(F.collect_set("preference")).alias("held"))
     email = customer_data.select("customer_id", blank_to_null(lower_trim("email")).alias("email")).where(
@@ -104,19 +122,19 @@ def menu_mailing_report(customer_data: DataFrame, addresses: DataFrame, cities:
     people = materialize(email.join(located, "customer_id", "left_semi").join(preferences, "customer_id"), "recipients")
 
     views = materialize(recipe_views(activity), "views")
-    popular = views.groupBy("recipe_id").agg(F.sum("n_views").alias("n_views"))
-    tags = recipe.select("recipe_id", F.explode("tags").alias("tag")).select(
-        "recipe_id", lower_trim("tag").alias("tag")).distinct()
-    matches = people.select("held").distinct().select("held", F.explode("held").alias("tag")).join(tags, "tag").groupBy(
-        "held", "recipe_id").agg(F.count("*").alias("n_matches")).join(popular, "recipe_id", "left")
-    candidates = with_row_number(matches, ["held"], [
-        F.desc("n_matches"), F.coalesce("n_views", F.lit(0)).desc(), F.asc("recipe_id")], "place").drop("n_views")
-
     seen = materialize(signed_in_sessions(logins).join(people, "customer_id", "left_semi").join(
         views, "session_id").select("customer_id", "recipe_id").distinct(), "seen")
-    needed = people.join(seen.groupBy("customer_id").agg(F.count("*").alias("_seen")), "customer_id", "left").withColumn(
-        "place", F.explode(F.sequence(F.lit(1), (F.coalesce("_seen", F.lit(0)) + n).cast("int"))))
-    new = needed.join(candidates, ["held", "place"]).join(seen, ["customer_id", "recipe_id"], "left_anti")
+    needs = people.join(seen.groupBy("customer_id").agg(F.count("*").alias("_seen")), "customer_id", "left").withColumn(
+        "_needed", F.coalesce("_seen", F.lit(0)) + n)
+    lists = materialize(needs.groupBy("held").agg(F.min("customer_id").alias("list_id"), F.max("_needed").alias("_longest")), "lists")
+
+    popular = views.groupBy("recipe_id").agg(F.sum("n_views").alias("n_views"))
+    tags = recipe.select("recipe_id", F.explode("tags").alias("tag")).select(
+        "recipe_id", lower_trim("tag").alias("tag")).distinct().join(popular, "recipe_id", "left")
+    candidates = ranked_candidates(lists.withColumnRenamed("_longest", "length"), tags)
+    needed = needs.join(lists.select("held", "list_id"), "held").select(
+        "customer_id", "email", "list_id", F.explode(F.sequence(F.lit(1), F.col("_needed").cast("int"))).alias("place"))
+    new = needed.join(candidates, ["list_id", "place"]).join(seen, ["customer_id", "recipe_id"], "left_anti")
     ranked = with_row_number(new, ["customer_id"], [F.asc("place")], "rank").where(F.col("rank") <= n)
     return ranked.join(recipe.select("recipe_id", "recipe_name"), "recipe_id").select(
         "customer_id", "email", "rank", "recipe_id", "recipe_name", "n_matches")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from larder.operators.asof import join_as_of
 from larder.operators.components import connected_components
 from larder.operators.ranking import running_total
-from larder.plans.signins import linked_accounts_report
+from larder.plans.signins import linked_accounts_report, ranked_candidates
 
 
 def groups(links):
@@ -79,3 +79,15 @@ def test_running_total_over_many_partitions(spark):
         total += n
         want[k] = total
     assert {r["k"]: r["total"] for r in df.select("k", F.col("total")).collect()} == want
+
+
+def test_candidate_lists_are_cut_and_spread_over_tasks(spark):
+    lists = spark.range(400).select(F.col("id").alias("list_id"), F.array(F.lit("soup"), F.lit("vegan")).alias("held"),
+                                    F.lit(3).alias("length"))
+    tags = spark.createDataFrame([(f"r{i}", "soup", i) for i in range(9)] + [("r1", "vegan", 1), ("r9", "vegan", None)],
+                                 "recipe_id string, tag string, n_views long")
+    found = ranked_candidates(lists, tags, 20)
+    first = found.where("list_id = 7").orderBy("place").collect()
+    assert [(r.recipe_id, r.n_matches) for r in first] == [("r1", 2), ("r8", 1), ("r7", 1)]
+    per_task = found.groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
+    assert per_task[0] == 1200 and per_task[1] <= 3 * 50
