@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.text import blank_to_null, lower_trim
-from larder.operators.sizing import broadcast_if_small
+from larder.operators.sizing import broadcast_if_small, deal_out
 from larder.plans.signins import held_preferences, recipe_views, signed_in_sessions
 from larder.session import materialize, report_dir
 from larder.sources import read_table, write_table
@@ -75,6 +75,8 @@ def score_preferences(tastes: DataFrame, weights: DataFrame) -> DataFrame:
     Recipes viewed by one customer resemble each other, so their evidence
     grows with the root of their number.
     """
+    # Each tag of a viewer meets every preference, so a task gets a bounded number of them.
+    tastes = deal_out(materialize(tastes, "scored-tastes"), "customer_id")
     evidence = F.sum(F.col("n") * F.col("weight")) / F.sqrt(F.max("n_recipes"))
     log_odds = F.greatest(F.lit(-MAX_LOG_ODDS), F.least(F.lit(MAX_LOG_ODDS), F.max("prior") + evidence))
     return tastes.join(broadcast_if_small(weights), "tag").groupBy("customer_id", "preference").agg(
@@ -89,7 +91,8 @@ def ranking_quality(scores: DataFrame, held: DataFrame) -> DataFrame:
     then has a few thousand levels, however many customers there are. The
     share is NULL without holders or without others.
     """
-    marked = scores.join(held.withColumn("_holds", F.lit(1)), ["customer_id", "preference"], "left")
+    # Written answers take few bytes, which would pass for a table small enough to send to every task.
+    marked = scores.join(held.withColumn("_holds", F.lit(1)).hint("merge"), ["customer_id", "preference"], "left")
     levels = marked.groupBy("preference", F.round("log_odds", 2).alias("_level")).agg(
         F.count("_holds").alias("_holders"), (F.count("*") - F.count("_holds")).alias("_others"))
     lower = F.sum("_others").over(

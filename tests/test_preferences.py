@@ -1,10 +1,13 @@
 """Predicted food preferences: who gets them, how good they are, and odd inputs."""
 
+import functools
 import itertools
 
 import pytest
 from pyspark.sql import functions as F
 
+from larder.operators.sizing import deal_out
+from larder.plans import preferences
 from larder.plans.preferences import (learn_preferences, preference_predictions, preference_predictions_report,
                                       ranking_quality, viewer_tastes)
 from larder.plans.signins import held_preferences
@@ -71,3 +74,14 @@ def test_predictions_beat_chance_on_withheld_customers(spark, tmp_path):
     quality = spark.read.parquet(f"{tmp_path}/preference_prediction_quality")
     assert quality.count() == held.select("preference").distinct().count()
     assert quality.agg(F.avg("pairs_in_order")).first()[0] > 0.6
+
+
+def test_a_task_scores_a_bounded_number_of_viewers(spark, monkeypatch):
+    monkeypatch.setattr(preferences, "deal_out", functools.partial(deal_out, rows=50))
+    tastes = spark.range(1000).select(F.col("id").alias("customer_id"), F.lit("soup").alias("tag"), F.lit(1).alias("n"),
+                                      F.lit(1).alias("n_recipes"))
+    weights = spark.range(5).select(F.col("id").alias("preference"), F.lit("soup").alias("tag"), F.lit(0.5).alias("weight"),
+                                    F.lit(0.0).alias("prior"))
+    scores = preferences.score_preferences(tastes, weights)
+    per_task = scores.groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
+    assert per_task[0] == 5000 and per_task[1] <= 5 * 100
