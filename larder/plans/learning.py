@@ -66,24 +66,28 @@ def recommend_for_sessions(feedback: DataFrame, n: int = RECOMMENDATIONS) -> Dat
     same = materialize(distinct_sets(viewed, "session_id", "recipe_id"), "same-views")
     sets = materialize(viewed.join(same.where("session_id = set_id"), "session_id").select(
         "set_id", F.col("recipe_id").alias("member")), "view-sets")
-    from_similar = best_sums(sets, similar, n).select(
-        "set_id", F.col("item").alias("recipe_id"), "score", F.lit(None).cast("long").alias("place"))
+    best = best_sums(sets, similar, n).withColumnRenamed("item", "recipe_id")
 
     sessions = viewed.groupBy("recipe_id").agg(F.count("*").alias("_sessions"))
-    places = numbered(sessions.orderBy(F.col("_sessions").desc(), "recipe_id"), "place").select("recipe_id", "place")
+    places = broadcast_if_small(
+        numbered(sessions.orderBy(F.col("_sessions").desc(), "recipe_id"), "place").select("recipe_id", "place"))
     # Of the first n + v popular recipes, a session that viewed v has not viewed n at least.
-    wanted = sets.groupBy("set_id").agg(F.count("*").alias("_v")).select(
-        "set_id", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_v") + n)).alias("place"))
-    popular = wanted.join(broadcast_if_small(places), "place").select(
+    sizes = sets.groupBy("set_id").agg((F.count("*") + n).alias("_popular"))
+    from_similar = best.join(sizes, "set_id").join(places, "recipe_id").select(
+        "set_id", "recipe_id", "score", F.when(F.col("place") <= F.col("_popular"), F.col("place")).alias("place"))
+
+    # Only sets with fewer than n similar recipes need popular ones.
+    full = best.where(level("score") > 0).groupBy("set_id").agg(F.count("*").alias("_n")).where(F.col("_n") >= n)
+    short = materialize(sizes.join(full, "set_id", "left_anti").select("set_id", "_popular"), "short-lists")
+    short_sets = broadcast_if_small(short.select("set_id"))
+    taken = sets.select("set_id", F.col("member").alias("recipe_id")).unionByName(
+        best.select("set_id", "recipe_id")).join(short_sets, "set_id", "left_semi")
+    popular = short.select("set_id", F.explode(F.sequence(F.lit(1).cast("long"), "_popular")).alias("place")).join(
+        places, "place").join(taken, ["set_id", "recipe_id"], "left_anti").select(
         "set_id", "recipe_id", F.lit(0.0).alias("score"), "place")
 
-    # Viewed recipes are marked in the same aggregate, which spares another join.
-    seen = sets.select("set_id", F.col("member").alias("recipe_id"), F.lit(0.0).alias("score"),
-                       F.lit(0).cast("long").alias("place"))
-    unseen = from_similar.unionByName(popular).unionByName(seen).groupBy("set_id", "recipe_id").agg(
-        F.sum("score").alias("score"), F.min("place").alias("place")).where("place IS NULL OR place > 0")
     order = [level("score").desc(), F.col("place").asc_nulls_last(), F.col("recipe_id").asc()]
-    return top_n_per_group(unseen, ["set_id"], order, n, "rank").join(same, "set_id").select(
+    return top_n_per_group(from_similar.unionByName(popular), ["set_id"], order, n, "rank").join(same, "set_id").select(
         "session_id", F.col("rank").cast("int"), "recipe_id", "score")
 
 
