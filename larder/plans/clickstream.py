@@ -320,6 +320,16 @@ def quarantine_frame(activity: DataFrame) -> DataFrame:
                    .select("event_id", "session_id", "event_timestamp", "event_details", "received_at", "reason")
 
 
+def checked_rows(activity: DataFrame) -> DataFrame:
+    """Raw rows with their event type and recipe, and the ``reason`` why their details
+    are unusable (NULL if they are usable). Only unusable details are kept as text."""
+    reason = malformed_reason("event_details", "_d")
+    return with_details(activity).select(
+        "event_id", "session_id", "event_timestamp", _day(), json_text("_d", "event").alias("event_type"),
+        json_text("_d", "recipe_id").alias("recipe_id"), "received_at", reason.alias("reason"),
+        F.when(reason.isNotNull(), F.col("event_details")).alias("event_details"))
+
+
 def events_with_arrival(activity: DataFrame) -> DataFrame:
     """Every distinct event, malformed rows included (their type and recipe are
     NULL), with ``event_day`` and the earliest ``received_at`` among its

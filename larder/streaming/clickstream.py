@@ -38,7 +38,7 @@ from pyspark.sql.streaming import StreamingQuery
 from larder.functions.clickstream import SEARCH, VIEW_RECIPE
 from larder.functions.timecols import hour_start, whole_seconds_between
 from larder.operators.clickstream import EVENT_KEY
-from larder.plans.clickstream import events_with_arrival, quarantine_frame
+from larder.plans.clickstream import checked_rows
 from larder.sources import read_stream
 
 log = logging.getLogger(__name__)
@@ -54,12 +54,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def _null_safe_key(left: DataFrame, right: DataFrame, cols: list[str]):
-    return [left[c].eqNullSafe(right[c]) for c in cols]
-
-
 def _replace_partitions(df: DataFrame, path: str, by: list[str]) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace the partitions that ``df`` holds. Rows of one partition go to as many
+    tasks as their size asks for, not each task's few to a file of their own."""
+    (df.hint("rebalance", *(F.col(c) for c in by)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*by).parquet(path))
 
 
@@ -142,7 +140,8 @@ class ClickstreamPipeline:
         return writer.start()
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        raw = batch.persist()
+        # Parsed once; all steps read these rows, which are shorter than the raw ones.
+        raw = checked_rows(batch).persist()
         try:
             self._quarantine(raw, batch_id)
             fresh, days = self._ingest(raw, batch_id)
@@ -160,36 +159,38 @@ class ClickstreamPipeline:
 
     # ---- steps -------------------------------------------------------------------
     def _quarantine(self, raw: DataFrame, batch_id: int) -> None:
-        bad = quarantine_frame(raw).withColumn("ingest_batch", F.lit(batch_id))
+        bad = raw.where(F.col("reason").isNotNull()).select(
+            "event_id", "session_id", "event_timestamp", "event_details", "received_at", "reason",
+            F.lit(batch_id).alias("ingest_batch"))
         _replace_partitions(bad, self.path("quarantine"), ["ingest_batch"])
 
     def _ingest(self, raw: DataFrame, batch_id: int) -> tuple[DataFrame, list]:
-        events = events_with_arrival(raw).persist()
-        try:
-            days = [r[0] for r in events.select("event_day").distinct().collect()]
-            prior = self._read("events")
-            if prior is not None and days:
-                earlier = (prior.where(F.col("event_day").isin(days) & (F.col("ingest_batch") < batch_id))
-                                .groupBy(*EVENT_KEY).agg(F.min("first_received_at").alias("_received"),
-                                                         F.lit(True).alias("_seen")))
-                received, known = F.col("first_received_at"), F.col("_received")
-                new = (events.join(earlier, _null_safe_key(events, earlier, EVENT_KEY), "left")
-                             .where(F.col("_seen").isNull() | (received < known)
-                                    | (known.isNull() & received.isNotNull()))
-                             .select(*(events[c] for c in events.columns), F.col("_seen").isNull().alias("is_new")))
-            else:
-                new = events.withColumn("is_new", F.lit(True))
-            _replace_partitions(new.withColumn("ingest_batch", F.lit(batch_id)), self.path("events"),
-                                ["event_day", "ingest_batch"])
-        finally:
-            events.unpersist()
+        days = [r[0] for r in raw.select("event_day").distinct().collect()]
+        key = [*EVENT_KEY, "event_day"]
+        rows = raw.select(*key, F.when(F.col("reason").isNull(), F.col("received_at")).alias("_received"),
+                          F.lit(None).cast("timestamp_ntz").alias("_known"), F.lit(False).alias("_seen"))
+        prior = self._read("events")
+        if prior is not None and days:
+            rows = rows.unionByName(prior.where(F.col("event_day").isin(days) & (F.col("ingest_batch") < batch_id)).select(
+                *key, F.lit(None).cast("timestamp_ntz").alias("_received"), F.col("first_received_at").alias("_known"),
+                F.lit(True).alias("_seen")))
+        # Earlier and new copies of an event meet in one aggregate, in which NULL keys are equal.
+        received, known = F.col("first_received_at"), F.col("_known")
+        new = rows.groupBy(*key).agg(
+            F.min("_received").alias("first_received_at"), F.min("_known").alias("_known"),
+            F.max("_seen").alias("_seen"), F.min("_seen").alias("_only_seen")).where(
+            ~F.col("_only_seen") & (~F.col("_seen") | (received < known) | (known.isNull() & received.isNotNull())))
+        _replace_partitions(new.select(*key, "first_received_at", (~F.col("_seen")).alias("is_new"),
+                                       F.lit(batch_id).alias("ingest_batch")),
+                            self.path("events"), ["event_day", "ingest_batch"])
         table = self._read("events")
         fresh = table.where((F.col("ingest_batch") == batch_id) & F.col("is_new")) if table is not None else None
         new_days = [] if fresh is None else [r[0] for r in fresh.select("event_day").distinct().collect()]
         return fresh, new_days
 
     def _events_of_days(self, days) -> DataFrame:
-        return self.all_events().where(F.col("event_day").isin(list(days)))
+        """The distinct events of ``days``: each has one row that was new on arrival."""
+        return self._read("events").where(F.col("event_day").isin(list(days)) & F.col("is_new"))
 
     def _daily_counts(self, days) -> None:
         counts = (self._events_of_days(days).groupBy("event_day", "event_type")

@@ -90,3 +90,16 @@ def test_good_copy_after_a_truncated_one_is_kept(spark):
             "event_details", F.lit(f"2026-03-01 0{hour}:00:00").cast("timestamp_ntz").alias("received_at")), i)
     assert [r.first_received_at.hour for r in pipeline.clean_events().collect()] == [2]
     assert [r.n_events for r in pipeline.daily_event_counts().collect()] == [1]
+
+
+def test_a_day_of_a_batch_is_one_file(spark):
+    # Made-up events: two days of rows spread over many tasks.
+    root = f"{tempfile.mkdtemp(prefix='files-')}/tables"
+    pipeline = ClickstreamPipeline(spark, root, outputs=("counts",))
+    hour = F.timestamp_add("HOUR", F.col("id") % 48, F.lit("2026-03-01 00:00:00").cast("timestamp_ntz"))
+    pipeline.process_batch(spark.range(0, 4800, 1, 8).select(
+        F.col("id").alias("event_id"), F.lit("s").alias("session_id"), hour.alias("event_timestamp"),
+        F.lit('{"event":"search"}').alias("event_details"), hour.alias("received_at")), 0)
+    files = [f for _, _, names in os.walk(f"{root}/events") for f in names if f.endswith(".parquet")]
+    assert len(files) == 2
+    assert sorted(r.n_events for r in pipeline.daily_event_counts().collect()) == [2400, 2400]
