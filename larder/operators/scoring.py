@@ -72,6 +72,7 @@ def best_sums(sets: DataFrame, links: DataFrame, n: int, depth: int = FIRST_DEPT
 def candidate_sums(sets: DataFrame, links: DataFrame, cuts: DataFrame, n: int, depth: int) -> DataFrame:
     """``set_id, item, score``: complete sums of the items that the ``depth`` best links
     of a set's members name, without those that cannot be among its ``n`` best.
+    ``links`` have their ``_place`` by score, and ``cuts`` the best link beyond ``depth`` of each member.
 
     Each set is scored within one task from these links alone. A member that does not
     name an item adds at most the best link it leaves out, which rules out most

@@ -10,7 +10,7 @@ tables exactly as one clean run would:
 * new distinct events (malformed rows count, with a NULL type, as the
   reports expect; the clean table view leaves out events seen only in
   malformed rows) are those of the batch not already written by an
-  earlier batch for the same days (a join with the touched day partitions
+  earlier batch for the same days (merged with the touched day partitions
   only); they land in ``event_day=<d>/ingest_batch=<id>``, replaced on a
   re-run. Copies of an event may arrive batches or days apart and in any
   order. A later copy is written only if it lowers the event's earliest
