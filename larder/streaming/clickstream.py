@@ -144,16 +144,16 @@ class ClickstreamPipeline:
         raw = checked_rows(batch).persist()
         try:
             self._quarantine(raw, batch_id)
-            fresh, days = self._ingest(raw, batch_id)
+            fresh = self._ingest(raw, batch_id)
+            days = self._event_days(fresh) if {"counts", "recipe_views", "report"} & set(self.outputs) else []
             if "counts" in self.outputs and days:
                 self._daily_counts(days)
             if "recipe_views" in self.outputs and days:
                 self._recipe_views(days)
-            start_days: set = set()
             if "sessions" in self.outputs or "report" in self.outputs:
-                start_days = self._sessions(raw, fresh, batch_id)
-            if "report" in self.outputs and (days or start_days):
-                self._report(set(days) | start_days, batch_id)
+                merged = self._sessions(raw, fresh, batch_id)
+                if "report" in self.outputs and (changed := set(days) | self._start_days(merged, batch_id)):
+                    self._report(changed, batch_id)
         finally:
             raw.unpersist()
 
@@ -164,7 +164,8 @@ class ClickstreamPipeline:
             F.lit(batch_id).alias("ingest_batch"))
         _replace_partitions(bad, self.path("quarantine"), ["ingest_batch"])
 
-    def _ingest(self, raw: DataFrame, batch_id: int) -> tuple[DataFrame, list]:
+    def _ingest(self, raw: DataFrame, batch_id: int) -> DataFrame:
+        """Write the batch's new events and improved copies; returns the new events."""
         days = [r[0] for r in raw.select("event_day").distinct().collect()]
         key = [*EVENT_KEY, "event_day"]
         rows = raw.select(*key, F.when(F.col("reason").isNull(), F.col("received_at")).alias("_received"),
@@ -183,10 +184,10 @@ class ClickstreamPipeline:
         _replace_partitions(new.select(*key, "first_received_at", (~F.col("_seen")).alias("is_new"),
                                        F.lit(batch_id).alias("ingest_batch")),
                             self.path("events"), ["event_day", "ingest_batch"])
-        table = self._read("events")
-        fresh = table.where((F.col("ingest_batch") == batch_id) & F.col("is_new")) if table is not None else None
-        new_days = [] if fresh is None else [r[0] for r in fresh.select("event_day").distinct().collect()]
-        return fresh, new_days
+        return self._read("events").where((F.col("ingest_batch") == batch_id) & F.col("is_new"))
+
+    def _event_days(self, fresh: DataFrame) -> list:
+        return [r[0] for r in fresh.select("event_day").distinct().collect()]
 
     def _events_of_days(self, days) -> DataFrame:
         """The distinct events of ``days``: each has one row that was new on arrival."""
@@ -207,73 +208,61 @@ class ClickstreamPipeline:
     def _bucket(self, c: str = "session_id"):
         return F.pmod(F.xxhash64(F.col(c)), F.lit(self.buckets)).cast("int")
 
-    def _sessions(self, raw: DataFrame, fresh: DataFrame | None, batch_id: int) -> set:
-        """Merge the batch into per-session state; returns the start days
-        (before and after) of every session it touched."""
+    def _sessions(self, raw: DataFrame, fresh: DataFrame, batch_id: int) -> DataFrame:
+        """Merge the batch into per-session state; returns the merged buckets."""
         staged = self.path(f"_staging/sessions/batch={batch_id}")
         marker = f"{staged}/_SUCCESS"
         if not _exists(self.spark, marker):
-            self._stage_sessions(raw, fresh, batch_id, staged)
+            self._merged_sessions(raw, fresh, batch_id).write.mode("overwrite").parquet(staged)
         merged = self.spark.read.parquet(staged)
-        touched = [r[0] for r in merged.select("_bucket").distinct().collect()]
-        if touched:
+        if not merged.isEmpty():
             _replace_partitions(merged.drop("_old_start"), self.path("sessions"), ["_bucket"])
+        return merged
+
+    def _start_days(self, merged: DataFrame, batch_id: int) -> set:
+        """The start days (before and after) of every session the batch touched."""
         days = merged.where(F.col("last_batch") == batch_id).select(
             F.explode(F.array(F.to_date("start_ts"), F.to_date("_old_start"))).alias("d")) \
             .where(F.col("d").isNotNull()).distinct()
         return {r[0] for r in days.collect()}
 
-    def _stage_sessions(self, raw: DataFrame, fresh: DataFrame | None, batch_id: int, staged: str) -> None:
-        received = raw.groupBy("session_id").agg(F.max("received_at").alias("b_received"))
-        if fresh is not None:
-            counts = fresh.groupBy("session_id").agg(
-                F.min("event_timestamp").alias("b_start"), F.max("event_timestamp").alias("b_end"),
-                F.count("*").alias("b_events"),
-                F.count_if(F.col("event_type") == SEARCH).alias("b_searches"),
-                F.count_if(F.col("event_type") == VIEW_RECIPE).alias("b_views"))
-            delta = received.join(counts, received["session_id"].eqNullSafe(counts["session_id"]), "full") \
-                .select(F.coalesce(received["session_id"], counts["session_id"]).alias("session_id"),
-                        "b_received", "b_start", "b_end", "b_events", "b_searches", "b_views")
-        else:
-            delta = received.select("session_id", "b_received",
-                                    *[F.lit(None).cast(t).alias(c) for c, t in
-                                      [("b_start", "timestamp_ntz"), ("b_end", "timestamp_ntz"),
-                                       ("b_events", "long"), ("b_searches", "long"), ("b_views", "long")]])
-        delta = delta.withColumn("_bucket", self._bucket())
-        touched = [r[0] for r in delta.select("_bucket").distinct().collect()]
+    def _merged_sessions(self, raw: DataFrame, fresh: DataFrame, batch_id: int) -> DataFrame:
+        """The buckets that the batch changes, with its rows and new events merged in."""
+        # A batch has a row for each of its new events, so its rows name every bucket that changes.
+        touched = [r[0] for r in raw.select(self._bucket()).distinct().collect()]
         existing = self._read("sessions")
         if existing is not None and touched:
-            old = existing.where(F.col("_bucket").isin(touched))
+            old = existing.where(F.col("_bucket").isin(touched)).drop("_bucket")
         else:
             old = self.spark.createDataFrame([], "session_id string, start_ts timestamp_ntz, "
                                                  "end_ts timestamp_ntz, n_events long, n_searches long, "
-                                                 "n_views long, last_received_at timestamp_ntz, "
-                                                 "last_batch long, _bucket int")
-        o = old.alias("o")
-        d = delta.drop("_bucket").alias("d")
-        j = o.join(d, F.col("o.session_id").eqNullSafe(F.col("d.session_id")), "full")
-        applied = F.coalesce(F.col("o.last_batch"), F.lit(-1)) >= batch_id
-        apply = F.col("d.session_id").isNotNull() | F.col("d.b_received").isNotNull()
-
-        def pick(old_col, new_expr):
-            return F.when(applied | ~apply, F.col(old_col)).otherwise(new_expr)
-
-        merged = j.select(
-            F.coalesce(F.col("o.session_id"), F.col("d.session_id")).alias("session_id"),
-            pick("o.start_ts", F.least("o.start_ts", "d.b_start")).alias("start_ts"),
-            pick("o.end_ts", F.greatest("o.end_ts", "d.b_end")).alias("end_ts"),
-            pick("o.n_events", F.coalesce("o.n_events", F.lit(0)) + F.coalesce("d.b_events", F.lit(0)))
-            .alias("n_events"),
-            pick("o.n_searches", F.coalesce("o.n_searches", F.lit(0)) + F.coalesce("d.b_searches", F.lit(0)))
-            .alias("n_searches"),
-            pick("o.n_views", F.coalesce("o.n_views", F.lit(0)) + F.coalesce("d.b_views", F.lit(0)))
-            .alias("n_views"),
-            pick("o.last_received_at", F.greatest("o.last_received_at", "d.b_received"))
-            .alias("last_received_at"),
-            pick("o.last_batch", F.lit(batch_id).cast("long")).alias("last_batch"),
-            F.col("o.start_ts").alias("_old_start"))
-        merged = merged.where(F.col("start_ts").isNotNull()).withColumn("_bucket", self._bucket())
-        merged.write.mode("overwrite").parquet(staged)
+                                                 "n_views long, last_received_at timestamp_ntz, last_batch long")
+        # A session's arrivals, new events and state meet in one aggregate, in which NULL ids are equal.
+        # The union begins with the batch: a stream has a session of its own, and only plans of that one use its cached rows.
+        arrived = F.col("session_id").isNotNull() | F.col("received_at").isNotNull()
+        rows = raw.select("session_id", "received_at", arrived.alias("arrived")).unionByName(
+            fresh.select("session_id", "event_timestamp", "event_type", "is_new"), allowMissingColumns=True).unionByName(
+            old, allowMissingColumns=True)
+        both = rows.groupBy("session_id").agg(
+            *[F.max(c).alias(c) for c in old.columns if c != "session_id"],
+            F.max("arrived").alias("arrived"), F.max("received_at").alias("b_received"),
+            F.min("event_timestamp").alias("b_start"), F.max("event_timestamp").alias("b_end"),
+            F.count("is_new").alias("b_events"), F.count_if(F.col("event_type") == SEARCH).alias("b_searches"),
+            F.count_if(F.col("event_type") == VIEW_RECIPE).alias("b_views"))
+        apply = F.col("arrived") & (F.coalesce("last_batch", F.lit(-1)) < batch_id)
+
+        def pick(column, new):
+            return F.when(apply, new).otherwise(F.col(column)).alias(column)
+
+        def plus(column, new):
+            return pick(column, F.coalesce(column, F.lit(0)) + F.col(new))
+
+        merged = both.select(
+            "session_id", pick("start_ts", F.least("start_ts", "b_start")), pick("end_ts", F.greatest("end_ts", "b_end")),
+            plus("n_events", "b_events"), plus("n_searches", "b_searches"), plus("n_views", "b_views"),
+            pick("last_received_at", F.greatest("last_received_at", "b_received")),
+            pick("last_batch", F.lit(batch_id).cast("long")), F.col("start_ts").alias("_old_start"))
+        return merged.where(F.col("start_ts").isNotNull()).withColumn("_bucket", self._bucket())
 
     def _catalogue(self) -> DataFrame:
         if self._recipe_checked is None:

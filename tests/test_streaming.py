@@ -103,3 +103,40 @@ def test_a_day_of_a_batch_is_one_file(spark):
     files = [f for _, _, names in os.walk(f"{root}/events") for f in names if f.endswith(".parquet")]
     assert len(files) == 2
     assert sorted(r.n_events for r in pipeline.daily_event_counts().collect()) == [2400, 2400]
+
+
+def test_a_batch_is_computed_once(spark):
+    # Made-up events. A stream hands over its batches in a session of its own.
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def details(i):
+        computed.add(1)
+        return '{"event":"search"}'
+
+    root = f"{tempfile.mkdtemp(prefix='once-')}/tables"
+    pipeline = ClickstreamPipeline(spark, root, outputs=("sessions",))
+    stream = spark.newSession()
+    for batch_id in range(2):
+        time = F.timestamp_add("HOUR", F.col("id") + batch_id, F.lit("2026-03-01 00:00:00").cast("timestamp_ntz"))
+        pipeline.process_batch(stream.range(6).select(
+            F.col("id").alias("event_id"), F.when(F.col("id") > 0, F.lit("s")).alias("session_id"),
+            time.alias("event_timestamp"), details("id").alias("event_details"), time.alias("received_at")), batch_id)
+    assert computed.value == 12
+    assert [(r.start_ts.hour, r.end_ts.hour, r.n_events) for r in pipeline.session_summary().collect()] == [(1, 6, 10)]
+    # The session without an id is kept too, for the daily report.
+    assert spark.read.parquet(f"{root}/sessions").where("session_id IS NULL").first().n_events == 2
+
+
+def test_a_merged_batch_is_not_counted_again(spark):
+    # Made-up events; the staged copy of the merged sessions is lost before the batch is repeated.
+    root = f"{tempfile.mkdtemp(prefix='again-')}/tables"
+    pipeline = ClickstreamPipeline(spark, root, outputs=("sessions",))
+    hour = F.timestamp_add("HOUR", F.col("id"), F.lit("2026-03-01 00:00:00").cast("timestamp_ntz"))
+    batch = spark.range(4).select(
+        F.col("id").alias("event_id"), F.lit("s").alias("session_id"), hour.alias("event_timestamp"),
+        F.lit('{"event":"view_recipe"}').alias("event_details"), hour.alias("received_at"))
+    pipeline.process_batch(batch, 0)
+    os.rename(f"{root}/_staging", f"{root}/_lost")
+    pipeline.process_batch(batch, 0)
+    assert [(r.n_events, r.n_views) for r in pipeline.session_summary().collect()] == [(4, 4)]
