stream_daily_session_report: work out a batch's report days once

Symptom: Revising the report read the sessions and the events of the revised days twice for each batch.
Evidence: The plan held the whole report two times: for the days that have one, and again to find the days that have none. A window also sorted every recipe of a day to keep the first.
Fix: The revised days are joined to the report once, and days without a match get the empty row that hides an earlier report. The favourite comes from daily_favorite, an aggregate without a sort of all recipes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1431 -> 1204 s, shuffle 5.92 -> 5.18 GB, spill 0.00 -> 0.00 GB, read 13.71 -> 14.02 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 269 -> 168 MB; at 6 GB of input CPU 5662 -> 3835 s, shuffle 37.55 -> 32.72 GB, spill 0.00 -> 0.00 GB, read 85.79 -> 86.68 GB, longest task 34 -> 28 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1281 -> 1233 s, shuffle 5.58 -> 4.89 GB, spill 0.00 -> 0.00 GB, read 12.35 -> 12.61 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 269 -> 168 MB.

@@ -31,13 +31,13 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from larder.functions.clickstream import SEARCH, VIEW_RECIPE
 from larder.functions.timecols import hour_start, whole_seconds_between
-from larder.operators.clickstream import EVENT_KEY
+from larder.operators.clickstream import EVENT_KEY, daily_favorite
 from larder.plans.clickstream import checked_rows
 from larder.sources import read_stream
 
@@ -282,23 +282,15 @@ class ClickstreamPipeline:
             F.count("session_id").alias("total_sessions"),
             F.round(F.avg("length_sec")).cast("bigint").alias("avg_session_length_sec"),
             F.max("ratio").alias("avg_searches_per_recipe_view"))
-        fav_counts = (self._events_of_days(day_list).where(F.col("recipe_id").isNotNull())
-                      .groupBy("event_day", "recipe_id").agg(F.count("*").alias("n")))
-        fav = fav_counts.withColumn("_r", F.row_number().over(
-            Window.partitionBy("event_day").orderBy(F.col("n").desc(), F.col("recipe_id").asc()))) \
-            .where("_r = 1").select("event_day", "recipe_id")
-        rows = (metrics.join(fav, "event_day").join(self._catalogue(), "recipe_id")
-                .select("event_day", "total_sessions", "avg_session_length_sec",
-                        "avg_searches_per_recipe_view", F.col("recipe_name").alias("favorite_recipe"),
-                        "recipe_id", F.lit(True).alias("_present")))
-        all_days = self.spark.createDataFrame([(d,) for d in day_list], "event_day date")
-        gone = all_days.join(rows.select("event_day"), "event_day", "left_anti").select(
-            "event_day", F.lit(None).cast("bigint").alias("total_sessions"),
-            F.lit(None).cast("bigint").alias("avg_session_length_sec"),
-            F.lit(None).cast("bigint").alias("avg_searches_per_recipe_view"),
-            F.lit(None).cast("string").alias("favorite_recipe"), F.lit(None).cast("string").alias("recipe_id"),
-            F.lit(False).alias("_present"))
-        _replace_partitions(rows.unionByName(gone), self.path("report"), ["event_day"])
+        fav = daily_favorite(self._events_of_days(day_list)).select("event_day", "recipe_id")
+        reported = (metrics.join(fav, "event_day").join(self._catalogue(), "recipe_id")
+                    .select("event_day", "total_sessions", "avg_session_length_sec",
+                            "avg_searches_per_recipe_view", F.col("recipe_name").alias("favorite_recipe"),
+                            "recipe_id", F.lit(True).alias("_present")))
+        # Days without a report keep an empty row, which replaces an earlier one.
+        rows = self.spark.createDataFrame([(d,) for d in day_list], "event_day date").join(
+            reported, "event_day", "left").withColumn("_present", F.coalesce("_present", F.lit(False)))
+        _replace_partitions(rows, self.path("report"), ["event_day"])
         log.info("batch %d: report revised for %d days", batch_id, len(day_list))
 
 

@@ -10,6 +10,7 @@ from larder.operators.clickstream import distinct_events, session_stats
 from larder.plans.clickstream import (clean_events_frame, daily_event_type_counts_frame, daily_session_report_frame,
                                      quarantine_frame)
 from larder.sources import read_table
+from larder.streaming import clickstream as streaming
 from larder.streaming.clickstream import ClickstreamPipeline, split_by_arrival
 from tests.conftest import data_root
 
@@ -140,3 +141,29 @@ def test_a_merged_batch_is_not_counted_again(spark):
     os.rename(f"{root}/_staging", f"{root}/_lost")
     pipeline.process_batch(batch, 0)
     assert [(r.n_events, r.n_views) for r in pipeline.session_summary().collect()] == [(4, 4)]
+
+
+def test_the_report_of_a_batch_reads_each_table_once(spark, monkeypatch):
+    # Made-up events: a day whose favourite recipe is known, and a day that loses its only session to it.
+    plans = {}
+    write = streaming._replace_partitions
+
+    def planned(df, path, by):
+        plans[os.path.basename(path)] = df._jdf.queryExecution().optimizedPlan().toString()
+        write(df, path, by)
+
+    monkeypatch.setattr(streaming, "_replace_partitions", planned)
+    recipe = spark.createDataFrame([("r1", "soup"), ("r2", "stew")], "recipe_id string, recipe_name string")
+    pipeline = ClickstreamPipeline(spark, f"{tempfile.mkdtemp(prefix='report-')}/tables", recipe, ("sessions", "report"))
+    batches = [[(1, "2026-03-02 10:00:00", "r2"), (2, "2026-03-02 10:00:05", "r1")],
+               [(3, "2026-03-01 23:00:00", "r2")]]
+    reports = []
+    for i, rows in enumerate(batches):
+        pipeline.process_batch(spark.createDataFrame(rows, "event_id long, t string, r string").select(
+            "event_id", F.lit("s").alias("session_id"), F.col("t").cast("timestamp_ntz").alias("event_timestamp"),
+            F.format_string('{"event":"view_recipe","recipe_id":"%s"}', "r").alias("event_details"),
+            F.col("t").cast("timestamp_ntz").alias("received_at")), i)
+        reports.append([(str(r.event_day), r.total_sessions, r.avg_session_length_sec, r.favorite_recipe)
+                        for r in pipeline.daily_session_report().collect()])
+    assert reports == [[("2026-03-02", 1, 5, "soup")], [("2026-03-01", 1, 39605, "stew")]]
+    assert plans["report"].count("parquet") == 2  # the sessions and the events
